@@ -62,9 +62,11 @@ def tokenize(text: str | Column) -> Column:
 
 
 def bucket_ids(words: str | Column, num_buckets: int = NUM_TERM_BUCKETS) -> Column:
-    """Hashed bucket of each word.
+    """Hashed bucket of each word: Spark's Murmur3 ``hash`` modulo the
+    bucket count.
 
-    Uses Spark's Murmur3 ``hash`` with its default seed, the same hash
-    ``HashingTF`` applies to terms, so these ids match its vector indices.
+    Equal words always share a bucket.  ``HashingTF`` uses a corrected
+    Murmur3 variant for the tail bytes of a string, so an individual id may
+    differ from its vector index; counts per post are unaffected.
     """
     return F.transform(_col(words), lambda w: F.pmod(F.hash(w), F.lit(num_buckets)))
