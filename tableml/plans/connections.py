@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableml.sources.tables import load, read_connections
+from tableml.sources.tables import CONNECTION_FEATURES, load, read_connections
 
 CONNECTION_LABEL_HISTOGRAM_SQL = """
 SELECT label, count(*) AS n FROM connections GROUP BY label ORDER BY n DESC, label"""
@@ -85,3 +85,8 @@ def connection_feature_profile(spark: SparkSession, base: str) -> DataFrame:
 def read_connections_query(spark: SparkSession, base: str) -> DataFrame:
     """Connection records as 38 numeric features and the label."""
     return read_connections(spark, base).accepted
+
+
+READ_CONNECTIONS_SQL = (
+    "SELECT " + ", ".join(f'"{c}"' for c in CONNECTION_FEATURES) + ", label FROM connections "
+    "WHERE " + " AND ".join(f'"{c}" IS NOT NULL' for c in CONNECTION_FEATURES))

@@ -11,7 +11,7 @@ from tableml.operators.metrics import (
     class_priors,
     confusion_counts,
 )
-from tableml.sources.tables import load, read_land_cells
+from tableml.sources.tables import LAND_FEATURES, load, read_land_cells
 
 AREAS = ["wilderness_area1", "wilderness_area2", "wilderness_area3", "wilderness_area4"]
 
@@ -96,3 +96,9 @@ def land_cover_class_priors(spark: SparkSession, base: str) -> DataFrame:
 def read_land_cells_query(spark: SparkSession, base: str) -> DataFrame:
     """Zero-based cover label and the 54-wide feature array."""
     return read_land_cells(spark, base).accepted
+
+
+READ_LAND_CELLS_SQL = (
+    "SELECT CAST(cover_type - 1 AS DOUBLE) AS label, ["
+    + ", ".join(f"CAST({c} AS DOUBLE)" for c in LAND_FEATURES)
+    + "] AS features FROM land_cells WHERE cover_type BETWEEN 1 AND 7")

@@ -42,6 +42,15 @@ def wholesale_channel_guess_accuracy(spark: SparkSession, base: str) -> DataFram
     return guess_accuracy(train, test)
 
 
+READ_WHOLESALE_VECTORS_SQL = """
+SELECT customer_id, dataset,
+       [Channel, Region, Fresh, Milk, Grocery, Frozen, Detergents_Paper, Delicassen] AS features
+FROM wholesale
+WHERE Channel IS NOT NULL AND Region IS NOT NULL AND Fresh IS NOT NULL AND Milk IS NOT NULL
+  AND Grocery IS NOT NULL AND Frozen IS NOT NULL AND Detergents_Paper IS NOT NULL
+  AND Delicassen IS NOT NULL"""
+
+
 def read_wholesale_vectors_query(spark: SparkSession, base: str) -> DataFrame:
     """Complete customers as eight-wide vectors, with their dataset mark."""
     return read_wholesale_vectors(spark, base).accepted

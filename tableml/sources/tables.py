@@ -35,6 +35,15 @@ CONNECTION_FEATURES = [
 ]
 CONNECTION_CATEGORICAL = ["protocol_type", "service", "flag"]
 
+# The 54 land-cell features in table order: ten terrain measures, four
+# wilderness-area flags and forty soil-type flags.
+LAND_TERRAIN = ["elevation", "aspect", "slope", "horizontal_distance_to_hydrology",
+                "vertical_distance_to_hydrology", "horizontal_distance_to_roadways",
+                "hillshade_9am", "hillshade_noon", "hillshade_3pm",
+                "horizontal_distance_to_fire_points"]
+LAND_FEATURES = (LAND_TERRAIN + [f"wilderness_area{i}" for i in range(1, 5)]
+                 + [f"soil_type{i}" for i in range(1, 41)])
+
 # The eight values of a wholesale customer's vector, in vector order.
 WHOLESALE_VALUES = ["Channel", "Region", "Fresh", "Milk", "Grocery", "Frozen",
                     "Detergents_Paper", "Delicassen"]
@@ -182,11 +191,11 @@ def read_connections(spark: SparkSession, base: str) -> Checked:
 
 
 def land_feature_columns(land_cells: DataFrame) -> list[str]:
-    """The 54 feature columns of a land cell, in table order."""
-    names = [c for c in land_cells.columns if c != "cover_type"]
-    if len(names) != 54:
-        raise ValueError(f"land_cells: expected 54 feature columns, got {len(names)}")
-    return names
+    """The 54 feature columns of a land cell, in layout order."""
+    missing = [c for c in LAND_FEATURES if c not in land_cells.columns]
+    if missing:
+        raise ValueError(f"land_cells: missing feature columns {missing}")
+    return LAND_FEATURES
 
 
 def check_land_cells(land_cells: DataFrame) -> Checked:

@@ -6,7 +6,17 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from tableml.plans import botnet, config, connections, land, ratings, requests, wholesale
+from tableml.plans import (
+    botnet,
+    catalog,
+    config,
+    connections,
+    land,
+    ratings,
+    requests,
+    vectors,
+    wholesale,
+)
 
 CASES = [
     (ratings.ratings_latest_per_pair, ratings.RATINGS_LATEST_PER_PAIR_SQL),
@@ -43,6 +53,12 @@ CASES = [
     (botnet.botnet_distinct_ips, botnet.BOTNET_DISTINCT_IPS_SQL),
     (botnet.botnet_ip_count_job, botnet.BOTNET_IP_COUNT_JOB_SQL),
     (requests.request_coverage, requests.REQUEST_COVERAGE_SQL),
+    (connections.read_connections_query, connections.READ_CONNECTIONS_SQL),
+    (land.read_land_cells_query, land.READ_LAND_CELLS_SQL),
+    (wholesale.read_wholesale_vectors_query, wholesale.READ_WHOLESALE_VECTORS_SQL),
+    (vectors.read_labeled_vectors_query, vectors.READ_LABELED_VECTORS_SQL),
+    (vectors.read_measurements_query, vectors.READ_MEASUREMENTS_SQL),
+    (catalog.movie_catalog_job, catalog.MOVIE_CATALOG_JOB_SQL),
 ]
 
 
