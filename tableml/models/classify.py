@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tableml.functions.text import NUM_TERM_BUCKETS, tag_label
 from tableml.models.store import model_path, path_exists
+from tableml.models.sweep import sweep
 from tableml.operators.metrics import (
     accuracy_table,
     area_under_roc,
@@ -35,6 +36,7 @@ from tableml.operators.metrics import (
     confusion_counts,
     guess_accuracy,
 )
+from tableml.operators.partitioning import spread
 from tableml.operators.sampling import hash_split, split_column, stratified_key_draw
 from tableml.session import work_dir
 from tableml.sources.tables import (
@@ -93,7 +95,7 @@ def post_tag_classifier(spark: SparkSession, base: str, fraction: float = 0.9,
     posts = read_posts(spark, base).accepted
     labelled = posts.withColumn("Label", tag_label("Tags"))
     drawn = stratified_key_draw("Id", "Label", fraction, seed)
-    parted = labelled.withColumn("train", drawn).persist()
+    parted = spread(labelled.withColumn("train", drawn), 50_000).persist()
     try:
         train = parted.where("train")
         test = parted.where("NOT train")
@@ -205,7 +207,7 @@ def _run_forest(spark: SparkSession, rows: DataFrame, features: list[str], label
                                                                      list[str], DataFrame]:
     pipeline, indexer = _forest_pipeline(features, label, rows, trees, seed)
     train, test = hash_split(rows, list(weights), seed, ["train", "test"])
-    train = train.persist()
+    train = spread(train, 1_000).persist()
     try:
         model = pipeline.fit(train)
     finally:
@@ -314,12 +316,15 @@ def tree_grid(spark: SparkSession, train: DataFrame, valid: DataFrame,
     """Fit each (impurity, depth, bins) candidate on ``train`` and rank by
     validation accuracy, ties in grid order.  Returns the table and the
     fitted models in grid order."""
-    rows, models = [], []
-    for i, (imp, depth, bins) in enumerate(grid):
+    def fit(candidate: tuple[int, tuple[str, int, int]]):
+        i, (imp, depth, bins) = candidate
         model = _tree(imp, depth, bins).fit(train)
         acc = accuracy_table(model.transform(valid)).first()["accuracy"]
-        rows.append((imp, depth, bins, float(acc) if acc is not None else None, i))
-        models.append(model)
+        return (imp, depth, bins, float(acc) if acc is not None else None, i), model
+
+    fitted = sweep(fit, list(enumerate(grid)))
+    rows = [r for r, _ in fitted]
+    models = [m for _, m in fitted]
     table = (spark.createDataFrame(rows, "impurity string, depth int, bins int, "
                                          "accuracy double, grid_index int")
              .orderBy(F.desc_nulls_last("accuracy"), F.asc("grid_index")))
@@ -332,7 +337,7 @@ def land_cover_tree(spark: SparkSession, base: str, seed: int = SEED,
     recall, confusion counts, the priors-guessing baseline, the candidate
     grid and the best candidate's test accuracy."""
     train, valid, test = land_splits(spark, base, seed)
-    train, valid = train.persist(), valid.persist()
+    train, valid = spread(train, 1_000).persist(), spread(valid, 1_000).persist()
     try:
         model = _tree("gini", 4, 100, seed).fit(train)
         predicted = model.transform(valid).select("label", "prediction").persist()
@@ -356,7 +361,7 @@ def land_cover_tree(spark: SparkSession, base: str, seed: int = SEED,
 def land_cover_tree_job(spark: SparkSession, base: str) -> DataFrame:
     """Per-class validation precision and recall of the depth-4 tree."""
     train, valid, _ = land_splits(spark, base)
-    train = train.persist()
+    train = spread(train, 1_000).persist()
     try:
         model = _tree("gini", 4, 100).fit(train)
     finally:
@@ -367,7 +372,7 @@ def land_cover_tree_job(spark: SparkSession, base: str) -> DataFrame:
 def land_cover_tree_grid(spark: SparkSession, base: str) -> DataFrame:
     """The eight tree settings ranked by validation accuracy."""
     train, valid, _ = land_splits(spark, base)
-    train, valid = train.persist(), valid.persist()
+    train, valid = spread(train, 1_000).persist(), spread(valid, 1_000).persist()
     try:
         table, _ = tree_grid(spark, train, valid)
         table = spark.createDataFrame(table.collect(), table.schema)
@@ -386,7 +391,7 @@ def svm_training_error_job(spark: SparkSession, base: str, iterations: int = 20,
     """Linear SVM (hinge loss, L2 0.01, no intercept, no scaling) trained on
     every accepted vector; one row with n and the error on those rows."""
     rows = read_labeled_vectors(spark, base).accepted
-    data = rows.select("label", array_to_vector("features").alias("features")).persist()
+    data = spread(rows.select("label", array_to_vector("features").alias("features"))).persist()
     try:
         model = LinearSVC(maxIter=iterations, regParam=reg, fitIntercept=False,
                           standardization=False).fit(data)

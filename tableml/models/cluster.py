@@ -8,7 +8,6 @@ concurrently on one persisted input, as Spark's own tuning does.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -16,7 +15,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableml.models.sweep import sweep
 from tableml.operators.centers import assign_to_centers, cost_at_centers
+from tableml.operators.partitioning import spread
 from tableml.plans.connections import connection_label_histogram
 from tableml.sources.tables import (
     CONNECTION_FEATURES,
@@ -75,7 +76,7 @@ def cluster_report(spark: SparkSession, points: DataFrame,
 def dense_kmeans(spark: SparkSession, base: str, k: int, iterations: int = 10,
                  init: str = "parallel", seed: int = SEED) -> ClusterRun:
     """K-means over the accepted labelled vectors, labels ignored."""
-    points = read_labeled_vectors(spark, base).accepted.select("features").persist()
+    points = spread(read_labeled_vectors(spark, base).accepted.select("features")).persist()
     try:
         model = fit_kmeans(points, k, iterations, init, seed)
         return cluster_report(spark, points, centers_of(model))
@@ -109,7 +110,7 @@ def connection_kmeans(spark: SparkSession, base: str, k: int = 12,
     """Label histogram, then k-means on the 38 numeric features (labels
     unused): centres in feature order, sizes and the total cost."""
     hist = connection_label_histogram(spark, base)
-    points = connection_points(spark, base).persist()
+    points = spread(connection_points(spark, base)).persist()
     try:
         model = fit_kmeans(points, k, iterations, "parallel", seed)
         run = cluster_report(spark, points, centers_of(model))
@@ -137,8 +138,7 @@ def k_sweep(spark: SparkSession, points: DataFrame, ks: list[int], iterations: i
         cost = cost_at_centers(points, centers_of(model)).first()["cost"]
         return k, float(cost)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(run, ks))
+    rows = sweep(run, ks, parallelism)
     return spark.createDataFrame(rows, "k int, cost double").orderBy("k")
 
 
@@ -151,7 +151,7 @@ def wholesale_k_sweep(spark: SparkSession, base: str, ks: tuple[int, ...] = tupl
                       iterations: int = 30) -> DataFrame:
     """Elbow curve: k-means cost for each k from 3 to 20 on training
     customers.  The job does not choose k."""
-    points = wholesale_training_points(spark, base).persist()
+    points = spread(wholesale_training_points(spark, base)).persist()
     try:
         table = k_sweep(spark, points, list(ks), iterations)
         return spark.createDataFrame(table.collect(), table.schema)
@@ -173,7 +173,7 @@ def wholesale_segments(spark: SparkSession, base: str, k: int = 8, iterations: i
     customer to its nearest centre; also the elbow table, the centres and
     the customers quarantined for a missing value."""
     checked = read_wholesale_vectors(spark, base)
-    train = checked.accepted.where(F.col("dataset") == "train").select("features").persist()
+    train = spread(checked.accepted.where(F.col("dataset") == "train").select("features")).persist()
     try:
         model = fit_kmeans(train, k, iterations, "parallel", seed)
         elbow = (k_sweep(spark, train, list(range(3, 21)), iterations, seed)
