@@ -32,3 +32,15 @@ SELECT CAST(f0 AS DOUBLE) AS f0, CAST(f1 AS DOUBLE) AS f1, CAST(f2 AS DOUBLE) AS
 def read_measurements_query(spark: SparkSession, base: str) -> DataFrame:
     """Every specimen, repeats kept, as five doubles."""
     return read_measurements(spark, base)
+
+
+LABELED_VECTOR_REJECTS_SQL = """
+WITH w AS (SELECT len(features) AS w FROM vectors GROUP BY 1
+           ORDER BY count(*) DESC, w LIMIT 1),
+r AS (SELECT vec_id, label, features,
+             CASE WHEN label IS NULL OR label NOT IN (0.0, 1.0) THEN 'label'
+                  WHEN features IS NULL OR len(features) <> w.w THEN 'width'
+                  WHEN list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x)))
+                  THEN 'value' END AS reason
+      FROM vectors, w)
+SELECT * FROM r WHERE reason IS NOT NULL"""

@@ -56,6 +56,17 @@ def read_wholesale_vectors_query(spark: SparkSession, base: str) -> DataFrame:
     return read_wholesale_vectors(spark, base).accepted
 
 
+WHOLESALE_INCOMPLETE_CUSTOMERS_SQL = """
+SELECT *, 'missing_value' AS reason FROM wholesale
+WHERE Channel IS NULL OR Region IS NULL OR Fresh IS NULL OR Milk IS NULL OR Grocery IS NULL
+   OR Frozen IS NULL OR Detergents_Paper IS NULL OR Delicassen IS NULL"""
+
+
+def wholesale_incomplete_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers quarantined by the vector reader for a missing value."""
+    return read_wholesale_vectors(spark, base).rejected
+
+
 def group_mean_centers(spark: SparkSession, base: str) -> tuple[list[list[float]], list]:
     """Per (Channel, Region) mean vector of complete training customers,
     ordered by Channel then Region.  One row per group reaches the driver."""

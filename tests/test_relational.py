@@ -59,6 +59,8 @@ CASES = [
     (vectors.read_labeled_vectors_query, vectors.READ_LABELED_VECTORS_SQL),
     (vectors.read_measurements_query, vectors.READ_MEASUREMENTS_SQL),
     (catalog.movie_catalog_job, catalog.MOVIE_CATALOG_JOB_SQL),
+    (vectors.labeled_vector_rejects, vectors.LABELED_VECTOR_REJECTS_SQL),
+    (wholesale.wholesale_incomplete_customers, wholesale.WHOLESALE_INCOMPLETE_CUSTOMERS_SQL),
 ]
 
 
