@@ -34,16 +34,27 @@ def newest_per_key(df: DataFrame, keys: Sequence[str],
                        ).select(*df.columns)
 
 
+_OLDEST = -(2 ** 63)
+
+
 def latest_ratings(valid: DataFrame) -> DataFrame:
     """Current rating of each (userId, movieId) pair.
 
     Largest ``ts`` wins, a NULL ``ts`` is older than any other, and equal
     ``ts`` go to the larger rating.
+
+    Rows are shuffled once by pair (pairs are nearly unique, so combining
+    before the shuffle would save little).  Then two hash aggregations with
+    primitive buffers run in the same stage: the largest rating per (pair,
+    ts), and per pair the rating at the largest ts, with NULL ts mapped
+    below every instant.  No sort is needed, unlike a ``max`` over a struct.
     """
-    return newest_per_key(
-        valid.select("userId", "movieId", "rating", "ts"),
-        ["userId", "movieId"],
-        [F.col("ts").isNotNull(), F.col("ts"), F.col("rating")])
+    per_instant = (valid.select("userId", "movieId", "rating", "ts")
+                   .repartition("userId", "movieId")
+                   .groupBy("userId", "movieId", "ts").agg(F.max("rating").alias("r")))
+    instant = F.coalesce(F.unix_micros("ts"), F.lit(_OLDEST))
+    return per_instant.groupBy("userId", "movieId").agg(
+        F.max_by("r", instant).alias("rating"), F.max("ts").alias("ts"))
 
 
 def latest_config(config: DataFrame) -> DataFrame:
