@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tableml.operators.latest import latest_ratings
 from tableml.plans.botnet import normalized_reports
 from tableml.plans.ratings import movie_genres
-from tableml.sources.tables import load, read_movies, read_valid_ratings
+from tableml.sources.tables import load, read_valid_ratings
 
 # Relative standard error targets of the distinct-count sketches.
 USERS_PER_MOVIE_RSD = 0.02
@@ -40,7 +40,7 @@ def approx_rating_median_per_genre(spark: SparkSession, base: str) -> DataFrame:
     """
     latest = latest_ratings(read_valid_ratings(spark, base))
     per_value = latest.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("c"))
-    genres = movie_genres(read_movies(spark, base))
+    genres = movie_genres(load(spark, base, "movies"))
     hist = (per_value.join(genres, "movieId")
             .groupBy("genre", "rating").agg(F.sum("c").alias("c")))
     by_genre = Window.partitionBy("genre")

@@ -28,7 +28,6 @@ from tableml.operators.sampling import bernoulli_sample, split_column
 from tableml.sources.tables import (
     RATING_COLUMNS,
     load,
-    read_movies,
     read_ratings,
     read_valid_ratings,
 )
@@ -86,7 +85,8 @@ def top_rated_movies(spark: SparkSession, base: str, min_count: int = 50,
                  .where(F.col("n_ratings") >= min_count))
     top = per_movie.orderBy(F.desc("avg_rating"), F.desc("n_ratings"),
                             F.asc("movieId")).limit(k)
-    titles = read_movies(spark, base).groupBy("movieId").agg(F.min("title").alias("title"))
+    titles = (load(spark, base, "movies").groupBy("movieId")
+              .agg(F.min("title").alias("title")))
     order = Window.orderBy(F.desc("avg_rating"), F.desc("n_ratings"), F.asc("movieId"))
     return (top.join(titles, "movieId", "left")
             .select(F.row_number().over(order).cast("int").alias("rank"),
@@ -111,7 +111,7 @@ def genre_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     latest = latest_ratings(read_valid_ratings(spark, base))
     per_movie = latest.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    genres = movie_genres(read_movies(spark, base))
+    genres = movie_genres(load(spark, base, "movies"))
     return (per_movie.join(genres, "movieId")
             .groupBy("genre")
             .agg(F.count(F.lit(1)).alias("n_movies"),
@@ -306,9 +306,3 @@ def movie_count_by_id(spark: SparkSession, base: str) -> DataFrame:
 def movie_preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """A first look at ``n`` catalogue rows; which rows is not specified."""
     return load(spark, base, "movies").select("movieId", "title", "genres").limit(n)
-
-
-def catalog_rows(spark: SparkSession, base: str) -> DataFrame:
-    """The validated catalogue, one row per input row."""
-    return read_movies(spark, base)
-
