@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,18 +43,25 @@ def table_path(base: str, name: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write intermediate and result tables below it.  The setting must
-    be present; on a cluster it names shared storage reachable by every
-    executor.
+    Jobs write intermediate and result tables, kept models and stream
+    checkpoints below it, and ``DataFrame.checkpoint`` cuts lineage into
+    it.  When the setting is absent, a session running in local mode uses a
+    fresh temporary folder, and a cluster session uses a folder below its
+    warehouse directory, which clusters keep on shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    if not sc.getCheckpointDir():
+        if sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tableml-checkpoints-"))
+        else:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            sc.setCheckpointDir(warehouse.rstrip("/") + "/_tableml_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
