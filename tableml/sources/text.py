@@ -181,3 +181,23 @@ def read_post_dump(spark: SparkSession, path: str) -> Checked:
     lines = read_lines(spark, path).select(
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
     return parse_post_lines(lines)
+
+
+def load_default(spark: SparkSession, path: str, fmt: str | None = None,
+                 schema: str | None = None) -> DataFrame:
+    """A table in the session's default data source format (Parquet unless
+    ``spark.sql.sources.default`` says otherwise), or in ``fmt``."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    return reader.load(path, format=fmt) if fmt else reader.load(path)
+
+
+def preview(df: DataFrame, n: int = 20) -> str:
+    """The schema and the first ``n`` rows as text, for a console or a log.
+
+    Only ``n`` rows are fetched.
+    """
+    schema = df.schema.simpleString()
+    rows = df.limit(n).collect()
+    return "\n".join([schema] + [str(tuple(r)) for r in rows])

@@ -122,3 +122,11 @@ def test_post_dump_file(spark, odd):
     want = read_posts(spark, odd).accepted
     assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(want))
     assert got.where(F.col("Id") == "").count() == want.where(F.col("Id") == "").count()
+
+
+def test_load_default_and_preview(spark, sf0001):
+    df = T.load_default(spark, f"{sf0001}/movies.parquet")
+    assert df.count() == load(spark, sf0001, "movies").count()
+    text = T.preview(df, 3)
+    assert text.splitlines()[0].startswith("struct<movieId:bigint")
+    assert len(text.splitlines()) == 4
