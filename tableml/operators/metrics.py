@@ -98,11 +98,19 @@ def area_under_roc(df: DataFrame, score: str, label: str = "label") -> float | N
 
 def auc_table(spark: SparkSession, df: DataFrame, score: str,
               label: str = "label") -> DataFrame:
-    """One row: n_pos, n_neg and the exact area under ROC."""
-    counts = df.agg(F.sum((F.col(label) == 1).cast("long")).alias("n_pos"),
-                    F.sum((F.col(label) != 1).cast("long")).alias("n_neg")).first()
-    n_pos, n_neg = int(counts["n_pos"] or 0), int(counts["n_neg"] or 0)
-    auc = area_under_roc(df, score, label) if n_pos and n_neg else None
+    """One row: n_pos, n_neg and the exact area under ROC.
+
+    The (score, label) pairs are persisted while the counts and the
+    evaluator's passes read them, so the scored input is computed once.
+    """
+    pairs = df.select(score, label).persist()
+    try:
+        counts = pairs.agg(F.sum((F.col(label) == 1).cast("long")).alias("n_pos"),
+                           F.sum((F.col(label) != 1).cast("long")).alias("n_neg")).first()
+        n_pos, n_neg = int(counts["n_pos"] or 0), int(counts["n_neg"] or 0)
+        auc = area_under_roc(pairs, score, label) if n_pos and n_neg else None
+    finally:
+        pairs.unpersist()
     return spark.createDataFrame([(n_pos, n_neg, auc)],
                                  "n_pos bigint, n_neg bigint, auc double")
 
