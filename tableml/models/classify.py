@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableml.functions.text import NUM_TERM_BUCKETS, tag_label
-from tableml.models.store import model_path, path_exists
+from tableml.models.store import latest_model_path, save_model
 from tableml.models.sweep import sweep
 from tableml.operators.metrics import (
     accuracy_table,
@@ -100,7 +100,7 @@ def post_tag_classifier(spark: SparkSession, base: str, fraction: float = 0.9,
         train = parted.where("train")
         test = parted.where("NOT train")
         model = text_pipeline(max_iter, reg).fit(train)
-        model.write().overwrite().save(model_path(spark, "post_tag_classifier", base))
+        save_model(spark, model, "post_tag_classifier", base)
         scored = score_posts(model, test).persist()
         try:
             counts = parted.agg(F.sum(F.col("train").cast("long")).alias("n_train"),
@@ -123,8 +123,8 @@ def post_tag_classifier_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_or_fit_post_classifier(spark: SparkSession, base: str) -> PipelineModel:
-    path = model_path(spark, "post_tag_classifier", base)
-    if path_exists(spark, path):
+    path = latest_model_path(spark, "post_tag_classifier", base)
+    if path:
         return PipelineModel.load(path)
     return post_tag_classifier(spark, base).model
 
@@ -172,7 +172,7 @@ def forest_rules_table(spark: SparkSession, forest: RandomForestClassificationMo
     The model is saved and its node table read back as Parquet, so the
     rules stay a distributed table instead of printed text.
     """
-    forest.write().overwrite().save(path)
+    forest.write().save(path)
     nodes = spark.read.parquet(os.path.join(path, "data"))
     names = F.array(*[F.lit(n) for n in feature_names])
     is_leaf = F.col("nodeData.leftChild") < 0

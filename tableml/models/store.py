@@ -14,6 +14,17 @@ import os
 from pyspark.sql import SparkSession
 
 from tableml.session import checkpoint_root
+from tableml.sources.folders import (
+    current_version,
+    is_directory,
+    list_children,
+    mark_committed,
+    new_version_path,
+    path_exists,
+)
+
+__all__ = ["is_directory", "latest_model_path", "list_children", "model_path", "path_exists",
+           "save_model", "table_location"]
 
 
 def _digest(source: str) -> str:
@@ -28,27 +39,15 @@ def table_location(spark: SparkSession, name: str, source: str) -> str:
     return os.path.join(checkpoint_root(spark), "tableml", "tables", f"{name}-{_digest(source)}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the file system that holds it (local
-    disk, HDFS or an object store), checked through Hadoop's API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly below ``path`` (empty if missing)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+def latest_model_path(spark: SparkSession, name: str, source: str) -> str | None:
+    """The newest completely saved version of a kept model, or None."""
+    return current_version(spark, model_path(spark, name, source))
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+def save_model(spark: SparkSession, model, name: str, source: str) -> str:
+    """Save ``model`` as a new version of the kept model and mark it
+    complete; earlier versions stay."""
+    path = new_version_path(model_path(spark, name, source))
+    model.write().save(path)
+    mark_committed(spark, path)
+    return path

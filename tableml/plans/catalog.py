@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableml.models.store import table_location
+from tableml.sources.folders import write_version
 from tableml.sources.tables import read_movies
 
 CATALOG_VIEW = "movies"
@@ -12,18 +13,19 @@ CATALOG_VIEW = "movies"
 MOVIE_CATALOG_JOB_SQL = "SELECT movieId, title, genres FROM movies"
 
 
-def write_catalog(spark: SparkSession, base: str, path: str,
+def write_catalog(spark: SparkSession, base: str, table_dir: str,
                   view: str = CATALOG_VIEW) -> DataFrame:
     """Validate the catalogue (a NULL movieId fails the job), write it as a
-    Parquet table at ``path`` replacing any earlier copy, and register the
-    written table under ``view`` for SQL.
+    new version of the Parquet table in ``table_dir`` (readers see the
+    newest complete version), and register the written table under
+    ``view`` for SQL.
 
     Rows are carried exactly as given: repeated ids and rows stay, titles
     are never split.  The table is sorted by id within its files, so
     lookups by id skip row groups through Parquet statistics.
     """
     movies = read_movies(spark, base)
-    movies.sortWithinPartitions("movieId").write.mode("overwrite").parquet(path)
+    path = write_version(movies.sortWithinPartitions("movieId"), table_dir)
     table = spark.read.parquet(path)
     table.createOrReplaceTempView(view)
     return table

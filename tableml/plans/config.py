@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableml.models.store import list_children, path_exists
+from tableml.sources.folders import batch_paths, read_batches, write_batch
 from tableml.operators.latest import latest_config
 from tableml.sources.tables import CONFIG_COLUMNS, read_config
 
@@ -55,26 +55,24 @@ def append_batch(spark: SparkSession, table_dir: str, batch: DataFrame,
                  batch_id: str) -> DataFrame:
     """Append a batch of configuration rows to an append-only table, once.
 
-    The batch's rows are written as the table's folder for ``batch_id``,
-    replacing what an interrupted earlier attempt of the same batch left,
-    so running the append again leaves the table as one run would.  No row
-    of the table is updated or deduplicated.  Returns the table as stored,
-    with the schema the store reports.
+    The batch is recorded under ``batch_id``: once it is committed, running
+    the append again writes nothing, and an interrupted attempt is never
+    read, so the table ends as one run would leave it.  No row of the table
+    is updated or deduplicated.  Returns the table as stored, with the
+    schema the store reports.
     """
     if not batch_id or "/" in batch_id or "=" in batch_id:
         raise ValueError("batch_id must be a plain, non-empty name")
-    batch.select(*CONFIG_COLUMNS).write.mode("overwrite").parquet(
-        f"{table_dir}/_batch={batch_id}")
+    write_batch(batch.select(*CONFIG_COLUMNS), table_dir, batch_id)
     return read_config_table(spark, table_dir)
 
 
 def read_config_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every row of an append-only configuration table, in all batches."""
-    return spark.read.parquet(table_dir).select(*CONFIG_COLUMNS)
+    return read_batches(spark, table_dir).select(*CONFIG_COLUMNS)
 
 
 def applied_batches(spark: SparkSession, table_dir: str) -> list[str]:
     """Ids of the batches completely written to the table."""
-    return [c.split("=", 1)[1] for c in list_children(spark, table_dir)
-            if c.startswith("_batch=")
-            and path_exists(spark, f"{table_dir}/{c}/_SUCCESS")]
+    return [p.rstrip("/").split("/")[-2].split("=", 1)[1]
+            for p in batch_paths(spark, table_dir)]

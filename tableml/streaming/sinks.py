@@ -1,44 +1,27 @@
 """Exactly-once table writes for micro-batches.
 
 A micro-batch that is replayed after a failure carries the same batch id
-and the same input rows.  Each batch is therefore written to its own
-folder named by that id and overwrites it: a replay rewrites identical
-files instead of adding rows, and readers see every batch once.
+and the same input rows.  Each batch goes to its own folder, as a new
+attempt; readers take one committed attempt per batch, so a replayed
+batch is counted once and an interrupted attempt not at all (see
+``sources.folders``).
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableml.models.store import list_children, path_exists
 from tableml.operators.latest import newest_per_key
+from tableml.sources.folders import BATCH_COL, read_batches, write_batch
 
-BATCH_COL = "_batch"
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the table's folder for ``batch_id``,
-    replacing whatever an earlier attempt of the same batch left."""
-    df.write.mode("overwrite").parquet(os.path.join(table_dir, f"{BATCH_COL}={batch_id}"))
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
-    """All batch folders of a table as one DataFrame (without the batch id)."""
-    if not path_exists(spark, table_dir) or not any(
-            c.startswith(f"{BATCH_COL}=") for c in list_children(spark, table_dir)):
-        if schema is None:
-            raise FileNotFoundError(table_dir)
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_dir).drop(BATCH_COL)
+__all__ = ["read_batches", "read_keyed_updates", "write_batch"]
 
 
 def read_keyed_updates(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
     """Current value per key of a log of update batches: the row from the
     latest batch that touched the key."""
-    log = spark.read.parquet(table_dir)
+    log = read_batches(spark, table_dir, keep_batch=True)
     cols = [c for c in log.columns if c != BATCH_COL]
     latest = newest_per_key(log, keys, [F.col(BATCH_COL)])
     return latest.select(*cols)

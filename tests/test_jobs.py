@@ -85,3 +85,15 @@ def test_forest_rules_describe_every_tree(spark, sf001):
             assert r.feature is None and r.left is None
         else:
             assert r.feature in ("f0", "f1", "f2", "f3") and r.threshold is not None
+
+
+@pytest.mark.parametrize("job", ["ratings_ingest", "posts_ingest", "measurement_forest",
+                                 "dense_kmeans", "als_holdout", "land_cover_tree"])
+def test_batch_jobs_write_every_report(spark, sf0001, job):
+    from tableml import jobs
+    out = tempfile.mkdtemp(prefix="reports-")
+    paths = jobs.run(spark, job, sf0001, out)
+    assert paths
+    for path in paths.values():
+        assert os.path.exists(os.path.join(path, "_SUCCESS"))
+        spark.read.parquet(path).count()
