@@ -118,12 +118,13 @@ def auc_table(spark: SparkSession, df: DataFrame, score: str,
 def balanced_hit_rate(df: DataFrame, label: str = "label",
                       prediction: str = "prediction") -> DataFrame:
     """One row: (TPR + TNR) / 2 of 0/1 predictions, the ROC area of a hard
-    classifier."""
+    classifier; NULL when a class is empty."""
     pos = F.col(label) == 1
     agg = df.agg(
         F.sum(pos.cast("long")).alias("p"),
         F.sum((~pos).cast("long")).alias("q"),
         F.sum((pos & (F.col(prediction) == 1)).cast("long")).alias("tp"),
         F.sum((~pos & (F.col(prediction) != 1)).cast("long")).alias("tn"))
-    return agg.select(((F.col("tp") / F.col("p") + F.col("tn") / F.col("q")) / 2)
-                      .alias("auc_hard"))
+    tpr = F.try_divide(F.col("tp"), F.col("p"))
+    tnr = F.try_divide(F.col("tn"), F.col("q"))
+    return agg.select(((tpr + tnr) / 2).alias("auc_hard"))
