@@ -1,0 +1,23 @@
+"""Joins whose small side is broadcast only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by
+# ``broadcast_if_small``.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    A broadcast side is copied to every executor, so the join needs no
+    shuffle of the other side and a key holding a large share of that side's
+    rows cannot overload one task.  Larger tables are returned unmarked;
+    the planner then shuffles both sides and adaptive execution splits
+    skewed partitions.  Counting stops as soon as the limit is passed.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
