@@ -253,6 +253,15 @@ def connection_forest_job(spark: SparkSession, base: str) -> DataFrame:
     return connection_forest(spark, base).predictions
 
 
+def forest_test_error(spark: SparkSession, base: str) -> DataFrame:
+    """Test rows and test error of both forests, one row per forest."""
+    m = measurement_forest(spark, base).error.select(F.lit("measurements").alias("forest"),
+                                                      "n", "error")
+    c = connection_forest(spark, base).error.select(F.lit("connections").alias("forest"),
+                                                     "n", "error")
+    return m.unionByName(c)
+
+
 def forest_rules(spark: SparkSession, base: str) -> DataFrame:
     """Split rules of both fitted forests (measurements and connections),
     one row per tree node, marked with the forest's name."""

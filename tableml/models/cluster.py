@@ -119,6 +119,22 @@ def connection_kmeans(spark: SparkSession, base: str, k: int = 12,
     return ConnectionClusters(hist, run.clusters, run.cost)
 
 
+def connection_cluster_labels(spark: SparkSession, base: str, k: int = 12,
+                              iterations: int = 50, seed: int = SEED) -> DataFrame:
+    """How the labels spread over the clusters of the connection k-means:
+    rows per (cluster, label), the labels joined back only after fitting."""
+    rows = read_connections(spark, base).accepted
+    points = spread(rows.select(F.array(*[F.col(c) for c in CONNECTION_FEATURES])
+                                .alias("features"), "label")).persist()
+    try:
+        model = fit_kmeans(points, k, iterations, "parallel", seed)
+        assigned = assign_to_centers(points, centers_of(model))
+        table = assigned.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
+        return spark.createDataFrame(table.collect(), table.schema)
+    finally:
+        points.unpersist()
+
+
 def connection_kmeans_job(spark: SparkSession, base: str, k: int = 12,
                           iterations: int = 50) -> DataFrame:
     return connection_kmeans(spark, base, k, iterations).clusters

@@ -306,3 +306,41 @@ def movie_count_by_id(spark: SparkSession, base: str) -> DataFrame:
 def movie_preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """A first look at ``n`` catalogue rows; which rows is not specified."""
     return load(spark, base, "movies").select("movieId", "title", "genres").limit(n)
+
+
+# --------------------------------------------------------------------------
+# release years
+
+MOVIE_YEAR_RATING_STATS_SQL = f"""
+WITH {_LATEST_CTE},
+y AS (SELECT movieId, min(CAST(regexp_extract_all(title, '\\((\\d{{4}})\\)', 1)[-1] AS INTEGER))
+                 AS year
+      FROM movies WHERE len(regexp_extract_all(title, '\\((\\d{{4}})\\)', 1)) > 0
+      GROUP BY movieId)
+SELECT year, count(DISTINCT latest.movieId) AS n_movies, count(*) AS n_ratings,
+       avg(rating) AS avg_rating
+FROM latest JOIN y ON latest.movieId = y.movieId GROUP BY year"""
+
+
+def release_years(movies: DataFrame) -> DataFrame:
+    """movieId and release year: the last four-digit number in parentheses
+    of the title ('Name, The (1994)'), the smallest over a movie's
+    catalogue rows; movies whose titles carry none are left out."""
+    years = F.regexp_extract_all("title", F.lit(r"\((\d{4})\)"), 1)
+    return (movies.select("movieId", F.try_element_at(years, F.lit(-1)).cast("int").alias("year"))
+            .where(F.col("year").isNotNull())
+            .groupBy("movieId").agg(F.min("year").alias("year")))
+
+
+def movie_year_rating_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Rated movies, current ratings and mean rating per release year.
+
+    Ratings are reduced to one row per movie before meeting the catalogue.
+    """
+    latest = latest_ratings(read_valid_ratings(spark, base))
+    per_movie = latest.groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    years = release_years(load(spark, base, "movies"))
+    return (per_movie.join(years, "movieId").groupBy("year")
+            .agg(F.count(F.lit(1)).alias("n_movies"), F.sum("n").alias("n_ratings"),
+                 (F.sum("s") / F.sum("n")).alias("avg_rating")))

@@ -190,3 +190,15 @@ def test_holdout_and_implicit(spark, data_root):
     assert implicit.implicit is True and 0 <= implicit.rmse <= 1
     explicit = recommend.als_explicit_implicit_job(spark, base, implicit=False).first()
     assert explicit.implicit is False and explicit.rmse > 0
+
+
+def test_added_reports(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    errs = {r.forest: r for r in classify.forest_test_error(spark, base).collect()}
+    assert set(errs) == {"measurements", "connections"}
+    assert all(0 <= r.error <= 1 and r.n > 0 for r in errs.values())
+    report = recommend.als_holdout_report(spark, base).first()
+    assert report.n_scored > 0 and report.n_unseen >= 0 and math.isfinite(report.test_rmse)
+    mix = cluster.connection_cluster_labels(spark, base, k=4, iterations=10).collect()
+    assert sum(r.n for r in mix) == cluster.connection_points(spark, base).count()
+    assert {r.cluster for r in mix} <= set(range(4))

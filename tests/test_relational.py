@@ -60,6 +60,7 @@ CASES = [
     (vectors.read_measurements_query, vectors.READ_MEASUREMENTS_SQL),
     (catalog.movie_catalog_job, catalog.MOVIE_CATALOG_JOB_SQL),
     (vectors.labeled_vector_rejects, vectors.LABELED_VECTOR_REJECTS_SQL),
+    (ratings.movie_year_rating_stats, ratings.MOVIE_YEAR_RATING_STATS_SQL),
     (wholesale.wholesale_incomplete_customers, wholesale.WHOLESALE_INCOMPLETE_CUSTOMERS_SQL),
 ]
 
