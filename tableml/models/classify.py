@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tableml.functions.text import NUM_TERM_BUCKETS, tag_label
 from tableml.models.store import latest_model_path, save_model
-from tableml.models.sweep import sweep
+from tableml.models.sweep import DEFAULT_PARALLELISM, sweep
 from tableml.operators.metrics import (
     accuracy_table,
     area_under_roc,
@@ -321,7 +321,8 @@ def _tree(impurity: str, depth: int, bins: int, seed: int = SEED) -> DecisionTre
 
 
 def tree_grid(spark: SparkSession, train: DataFrame, valid: DataFrame,
-              grid: list[tuple[str, int, int]] = TREE_GRID) -> tuple[DataFrame, list]:
+              grid: list[tuple[str, int, int]] = TREE_GRID,
+              parallelism: int = DEFAULT_PARALLELISM) -> tuple[DataFrame, list]:
     """Fit each (impurity, depth, bins) candidate on ``train`` and rank by
     validation accuracy, ties in grid order.  Returns the table and the
     fitted models in grid order."""
@@ -331,7 +332,7 @@ def tree_grid(spark: SparkSession, train: DataFrame, valid: DataFrame,
         acc = accuracy_table(model.transform(valid)).first()["accuracy"]
         return (imp, depth, bins, float(acc) if acc is not None else None, i), model
 
-    fitted = sweep(fit, list(enumerate(grid)))
+    fitted = sweep(fit, list(enumerate(grid)), parallelism)
     rows = [r for r, _ in fitted]
     models = [m for _, m in fitted]
     table = (spark.createDataFrame(rows, "impurity string, depth int, bins int, "

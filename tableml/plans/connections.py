@@ -90,3 +90,15 @@ def read_connections_query(spark: SparkSession, base: str) -> DataFrame:
 READ_CONNECTIONS_SQL = (
     "SELECT " + ", ".join(f'"{c}"' for c in CONNECTION_FEATURES) + ", label FROM connections "
     "WHERE " + " AND ".join(f'"{c}" IS NOT NULL' for c in CONNECTION_FEATURES))
+
+
+CONNECTION_REJECTS_SQL = (
+    "SELECT protocol_type, service, flag, "
+    + ", ".join(f'"{c}"' for c in CONNECTION_FEATURES)
+    + ", label, 'null_feature' AS reason FROM connections WHERE "
+    + " OR ".join(f'"{c}" IS NULL' for c in CONNECTION_FEATURES))
+
+
+def connection_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Connection records quarantined for a NULL numeric field."""
+    return read_connections(spark, base).rejected

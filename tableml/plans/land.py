@@ -102,3 +102,13 @@ READ_LAND_CELLS_SQL = (
     "SELECT CAST(cover_type - 1 AS DOUBLE) AS label, ["
     + ", ".join(f"CAST({c} AS DOUBLE)" for c in LAND_FEATURES)
     + "] AS features FROM land_cells WHERE cover_type BETWEEN 1 AND 7")
+
+
+LAND_CELL_REJECTS_SQL = """
+SELECT *, 'cover_type' AS reason FROM land_cells
+WHERE cover_type IS NULL OR cover_type NOT BETWEEN 1 AND 7"""
+
+
+def land_cell_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Land cells quarantined for a cover type outside 1..7."""
+    return read_land_cells(spark, base).rejected

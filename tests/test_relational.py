@@ -61,6 +61,8 @@ CASES = [
     (catalog.movie_catalog_job, catalog.MOVIE_CATALOG_JOB_SQL),
     (vectors.labeled_vector_rejects, vectors.LABELED_VECTOR_REJECTS_SQL),
     (ratings.movie_year_rating_stats, ratings.MOVIE_YEAR_RATING_STATS_SQL),
+    (connections.connection_rejects, connections.CONNECTION_REJECTS_SQL),
+    (land.land_cell_rejects, land.LAND_CELL_REJECTS_SQL),
     (wholesale.wholesale_incomplete_customers, wholesale.WHOLESALE_INCOMPLETE_CUSTOMERS_SQL),
 ]
 
