@@ -100,11 +100,13 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int | str) -> None:
     """Add one batch's rows, tagged with ``_batch``, as a new attempt folder.
 
     If an attempt of the same batch is already committed (a replay after a
-    failure), the rows are not written again.
+    failure), the rows are computed but not written again; computing them
+    lets a streaming query's state for the batch be committed.
     """
     batch_dir = os.path.join(table_dir, _batch_name(batch_id))
     spark = df.sparkSession
     if any(committed(spark, os.path.join(batch_dir, a)) for a in list_children(spark, batch_dir)):
+        df.write.format("noop").mode("overwrite").save()
         return
     path = os.path.join(batch_dir, f"attempt={uuid.uuid4().hex}")
     df.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("errorifexists").parquet(path)
