@@ -99,7 +99,7 @@ def als_holdout(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
 def als_tuning(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     run = recommend.als_tuning(spark, tables)
     return {"grid": run.grid, "summary": run.summary,
-            "best_test_rmse": _one_row(spark, test_rmse=run.test_rmse)}
+            "best_test_rmse": run.test_rmse}
 
 
 def als_explicit_implicit(spark: SparkSession, tables: str) -> dict[str, DataFrame]:

@@ -202,3 +202,10 @@ def test_added_reports(spark, data_root):
     mix = cluster.connection_cluster_labels(spark, base, k=4, iterations=10).collect()
     assert sum(r.n for r in mix) == cluster.connection_points(spark, base).count()
     assert {r.cluster for r in mix} <= set(range(4))
+
+
+def test_tuning_reports(tuned):
+    summary = tuned.summary.first()
+    assert summary.n_ratings > 0 and summary.n_users > 0 and summary.n_movies > 0
+    report = tuned.test_rmse.first()
+    assert report.n_test > 0 and math.isfinite(report.test_rmse)
