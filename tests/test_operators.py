@@ -141,3 +141,29 @@ def test_dense_index_for_wide_ids(spark):
     enc = encode_ids(ratings)
     assert enc.users is not None
     assert enc.ratings.select("user", "item").distinct().count() == 100
+
+
+def test_measures_agree_with_spark_evaluators(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+
+    from tableml.operators.metrics import accuracy_table
+
+    rng = random.Random(3)
+    rows = [(float(rng.randrange(3)), float(rng.randrange(3))) for _ in range(500)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(df)
+    assert accuracy_table(df).first().accuracy == pytest.approx(acc)
+    reg = spark.createDataFrame([(rng.uniform(0, 5), rng.uniform(0, 5)) for _ in range(500)],
+                                "rating double, prediction double")
+    rmse = RegressionEvaluator(labelCol="rating", metricName="rmse").evaluate(reg)
+    assert squared_error_table(reg).first().rmse == pytest.approx(rmse)
+
+
+def test_spread_only_splits_small_inputs(spark):
+    from tableml.operators.partitioning import spread
+
+    one = spark.range(40_000).coalesce(1)
+    assert spread(one, 5_000).rdd.getNumPartitions() == 8
+    assert spread(one, 50_000).rdd.getNumPartitions() == 1
+    many = spark.range(100).repartition(16)
+    assert spread(many) is many
