@@ -167,3 +167,22 @@ def test_spread_only_splits_small_inputs(spark):
     assert spread(one, 50_000).rdd.getNumPartitions() == 1
     many = spark.range(100).repartition(16)
     assert spread(many) is many
+
+
+def test_confidence_and_target(spark):
+    from tableml.functions.columns import preference_target, rating_confidence
+
+    df = spark.createDataFrame([(2.5,), (3.0,), (1.0,)], "rating double")
+    conf = rating_confidence("rating")
+    got = [(r.c, r.t) for r in df.select(conf.alias("c"), preference_target(conf).alias("t"))
+           .collect()]
+    assert got == [(0.0, 0.0), (0.5, 1.0), (-1.5, 0.0)]
+
+
+def test_perfect_classifier_has_no_error_in_label_space(spark):
+    from tableml.operators.metrics import accuracy_table
+
+    # Made-up labels where 1.0 is the more frequent class.
+    df = spark.createDataFrame([(1.0, 1.0)] * 7 + [(0.0, 0.0)] * 3, "label double, prediction double")
+    row = accuracy_table(df).first()
+    assert (row.error, row.accuracy) == (0.0, 1.0)
