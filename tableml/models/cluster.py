@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableml.models.sweep import sweep
+from tableml.models.sweep import DEFAULT_PARALLELISM, sweep
 from tableml.operators.centers import assign_to_centers, cost_at_centers
 from tableml.operators.partitioning import spread
 from tableml.plans.connections import connection_label_histogram
@@ -145,7 +145,7 @@ def connection_kmeans_job(spark: SparkSession, base: str, k: int = 12,
 
 
 def k_sweep(spark: SparkSession, points: DataFrame, ks: list[int], iterations: int = 30,
-            seed: int = SEED, parallelism: int = 4) -> DataFrame:
+            seed: int = SEED, parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
     """One k-means fit per k on the persisted ``points``; one row per k with
     the exact cost of its centres.  Fits run concurrently as separate
     Spark jobs."""
