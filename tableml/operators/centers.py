@@ -1,10 +1,11 @@
 """Nearest-centre assignment and k-means cost against given centres.
 
 Centres are model-sized (one vector per cluster), so they travel inside
-the expression as literals: each row computes its squared distance to
-every centre with plain arithmetic, which stays in generated code, and
-no join or shuffle is needed.  The number of centres is checked before
-anything is built.
+the expression as literals and no join or shuffle is needed.  A few
+centres become plain arithmetic, which stays in generated code; many
+centres become one literal array scanned by array functions, so the
+expression (and its compile time) does not grow with their number.  The
+number of centres is checked before anything is built.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on centres inlined into one expression.
+# Upper bound on the number of centres.
 MAX_CENTERS = 4096
+# Largest centres-times-width product written out as arithmetic terms.
+MAX_INLINE_TERMS = 512
 
 
 def squared_distance(features: str | Column, center: Sequence[float]) -> Column:
@@ -41,11 +44,24 @@ def nearest_center(features: str | Column, centers: Sequence[Sequence[float]]) -
     width = len(centers[0])
     if any(len(c) != width for c in centers):
         raise ValueError("centres differ in width")
+    if len(centers) * width > MAX_INLINE_TERMS:
+        return _nearest_by_scan(features, centers)
     cands = [F.struct(squared_distance(features, c).alias("d2"),
                       F.lit(i).alias("cluster")) for i, c in enumerate(centers)]
     return cands[0] if len(cands) == 1 else F.least(*cands)
 
 
+def _nearest_by_scan(features: str | Column, centers: Sequence[Sequence[float]]) -> Column:
+    """The same struct as ``nearest_center``, from one literal array of
+    centres: distances to all centres, then the first smallest."""
+    f = F.col(features) if isinstance(features, str) else features
+    table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
+    d2 = F.transform(table, lambda c: F.aggregate(
+        F.zip_with(f, c, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, b: a + b))
+    best = F.array_min(d2)
+    return F.struct(best.alias("d2"), (F.array_position(d2, best) - 1).cast("int").alias("cluster"))
+
+
 def assign_to_centers(df: DataFrame, centers: Sequence[Sequence[float]],
                       features: str = "features") -> DataFrame:
     """Adds ``cluster`` (nearest centre) and ``d2`` (its squared distance)."""

@@ -186,3 +186,20 @@ def test_perfect_classifier_has_no_error_in_label_space(spark):
     df = spark.createDataFrame([(1.0, 1.0)] * 7 + [(0.0, 0.0)] * 3, "label double, prediction double")
     row = accuracy_table(df).first()
     assert (row.error, row.accuracy) == (0.0, 1.0)
+
+
+def test_nearest_center_scan_matches_arithmetic(spark):
+    from tableml.operators import centers as C
+
+    rng = random.Random(9)
+    cents = [[rng.uniform(-1, 1) for _ in range(8)] for _ in range(100)]
+    cents.append(list(cents[3]))  # a repeated centre: ties go to the lower index
+    pts = spark.createDataFrame([([rng.uniform(-1, 1) for _ in range(8)],) for _ in range(300)]
+                                + [(cents[3],)], "features array<double>")
+    scan = pts.select(C._nearest_by_scan("features", cents).alias("s")).collect()
+    inline = pts.select(C.F.least(*[C.F.struct(C.squared_distance("features", c).alias("d2"),
+                                               C.F.lit(i).alias("cluster"))
+                                    for i, c in enumerate(cents)]).alias("s")).collect()
+    for a, b in zip(scan, inline):
+        assert a.s.cluster == b.s.cluster and a.s.d2 == pytest.approx(b.s.d2)
+    assert scan[-1].s.cluster == 3
