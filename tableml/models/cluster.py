@@ -44,6 +44,12 @@ def centers_of(model: KMeansModel) -> list[list[float]]:
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
+def centers_long(centers: DataFrame) -> DataFrame:
+    """A (cluster, center) table as one row per coordinate: cluster, dim
+    (from 0) and value."""
+    return centers.select("cluster", F.posexplode("center").alias("dim", "value"))
+
+
 @dataclass
 class ClusterRun:
     clusters: DataFrame

@@ -209,3 +209,10 @@ def test_tuning_reports(tuned):
     assert summary.n_ratings > 0 and summary.n_users > 0 and summary.n_movies > 0
     report = tuned.test_rmse.first()
     assert report.n_test > 0 and math.isfinite(report.test_rmse)
+
+
+def test_centers_long(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 4.0])],
+                                  "cluster int, center array<double>")
+    rows = sorted(tuple(r) for r in cluster.centers_long(table).collect())
+    assert rows == [(0, 0, 1.0), (0, 1, 2.0), (1, 0, 3.0), (1, 1, 4.0)]
