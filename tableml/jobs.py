@@ -93,7 +93,7 @@ def connection_kmeans(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
 def als_holdout(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     run = recommend.als_holdout(spark, tables)
     return {"predictions": run.predictions,
-            "report": _one_row(spark, test_rmse=run.rmse, unseen_test_rows=run.unseen)}
+            "report": run.report}
 
 
 def als_tuning(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
