@@ -3,10 +3,12 @@
 Every query starts from validated ratings (ids present, rating in
 [0.5, 5.0]); the validation predicates reach the Parquet scan as pushed
 filters.  Aggregations are written so Spark can combine partially before
-each shuffle: distinct counts are done as two grouped steps instead of a
-global ``countDistinct``, and per-movie statistics that would otherwise
-need a join back to every row are derived from per-movie sums.  One movie
-holds a tenth of all rows, so nothing here shuffles raw rows by movie.
+each shuffle: distinct counts per group are done as two grouped steps (by
+group and value, then by group) instead of ``countDistinct`` inside a
+grouping, and per-movie statistics that would otherwise need a join back
+to every row are derived from per-movie sums.  One movie holds a tenth of
+all rows, so nothing here shuffles raw rows by movie; the one raw-row
+shuffle, for the current rating of each pair, is keyed by (user, movie).
 
 The ``*_SQL`` constants state each exact result in DuckDB SQL over views
 named after the tables; the test suite compares the queries with them.
