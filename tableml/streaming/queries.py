@@ -3,7 +3,8 @@ processed, returning the resulting table.
 
 Each run gets its own output and checkpoint folder below the session's
 checkpoint root; calling a job again with the same ``run_dir`` resumes
-from its checkpoint instead of starting over.
+from its checkpoint instead of starting over.  ``files_per_trigger``
+bounds how many arriving files one micro-batch takes.
 """
 
 from __future__ import annotations
@@ -19,83 +20,98 @@ from tableml.session import work_dir
 from tableml.streaming import jobs
 from tableml.streaming.sinks import read_batches, read_keyed_updates
 
+# Files taken per micro-batch: large enough that a big table does not turn
+# into one micro-batch per file, small enough to bound a batch's size.
+FILES_PER_TRIGGER = 1000
+
 
 def _dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str]:
     root = run_dir or work_dir(spark, name)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
-def ratings_incremental_ingest(spark: SparkSession, base: str,
-                               run_dir: str | None = None) -> DataFrame:
+def ratings_incremental_ingest(spark: SparkSession, base: str, run_dir: str | None = None,
+                               files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Validated ratings ingested from the stream (rejects quarantined)."""
     out, ckpt = _dirs(spark, "ratings_incremental_ingest", run_dir)
-    jobs.ingest_ratings(jobs.table_stream(spark, base, "ratings"), out, ckpt).awaitTermination()
+    stream = jobs.table_stream(spark, base, "ratings", files_per_trigger)
+    jobs.ingest_ratings(stream, out, ckpt).awaitTermination()
     return read_batches(spark, os.path.join(out, "ratings"))
 
 
-def streaming_movie_rating_counts(spark: SparkSession, base: str,
-                                  run_dir: str | None = None) -> DataFrame:
+def streaming_movie_rating_counts(spark: SparkSession, base: str, run_dir: str | None = None,
+                                  files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Running count, mean and latest time of valid ratings per movie."""
     out, ckpt = _dirs(spark, "streaming_movie_rating_counts", run_dir)
-    jobs.movie_rating_counts(jobs.table_stream(spark, base, "ratings"), out,
-                             ckpt).awaitTermination()
+    stream = jobs.table_stream(spark, base, "ratings", files_per_trigger)
+    jobs.movie_rating_counts(stream, out, ckpt).awaitTermination()
     return read_keyed_updates(spark, out, ["movieId"])
 
 
 def streaming_daily_ratings_watermark(spark: SparkSession, base: str,
-                                      run_dir: str | None = None) -> DataFrame:
+                                      run_dir: str | None = None,
+                                      files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Ratings per day for the days the watermark has closed."""
     out, ckpt = _dirs(spark, "streaming_daily_ratings_watermark", run_dir)
-    jobs.daily_ratings_watermark(jobs.table_stream(spark, base, "ratings"), out,
-                                 ckpt).awaitTermination()
+    stream = jobs.table_stream(spark, base, "ratings", files_per_trigger)
+    jobs.daily_ratings_watermark(stream, out, ckpt).awaitTermination()
     return spark.read.parquet(out)
 
 
-def streaming_post_ingest(spark: SparkSession, base: str,
-                          run_dir: str | None = None) -> DataFrame:
+def streaming_post_ingest(spark: SparkSession, base: str, run_dir: str | None = None,
+                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Posts parsed from arriving dump lines (malformed lines quarantined)."""
     out, ckpt = _dirs(spark, "streaming_post_ingest", run_dir)
-    jobs.ingest_posts(jobs.table_stream(spark, base, "post_lines"), out,
-                      ckpt).awaitTermination()
+    stream = jobs.table_stream(spark, base, "post_lines", files_per_trigger)
+    jobs.ingest_posts(stream, out, ckpt).awaitTermination()
     return read_batches(spark, os.path.join(out, "posts"))
 
 
-def streaming_config_upsert(spark: SparkSession, base: str,
-                            run_dir: str | None = None) -> DataFrame:
+def streaming_config_upsert(spark: SparkSession, base: str, run_dir: str | None = None,
+                            files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The keyed configuration table kept current from the arriving log."""
     out, ckpt = _dirs(spark, "streaming_config_upsert", run_dir)
-    jobs.upsert_config(jobs.table_stream(spark, base, "behavior_config"), out,
-                       ckpt).awaitTermination()
+    stream = jobs.table_stream(spark, base, "behavior_config", files_per_trigger)
+    jobs.upsert_config(stream, out, ckpt).awaitTermination()
     return jobs.read_keyed_config(spark, out)
 
 
 def streaming_connection_label_counts(spark: SparkSession, base: str,
-                                      run_dir: str | None = None) -> DataFrame:
+                                      run_dir: str | None = None,
+                                      files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Running count of connection records per label."""
     out, ckpt = _dirs(spark, "streaming_connection_label_counts", run_dir)
-    jobs.connection_label_counts(jobs.table_stream(spark, base, "connections"), out,
-                                 ckpt).awaitTermination()
+    stream = jobs.table_stream(spark, base, "connections", files_per_trigger)
+    jobs.connection_label_counts(stream, out, ckpt).awaitTermination()
     return read_keyed_updates(spark, out, ["label"])
 
 
-def streaming_post_scoring(spark: SparkSession, base: str,
-                           run_dir: str | None = None) -> DataFrame:
+def streaming_post_scoring(spark: SparkSession, base: str, run_dir: str | None = None,
+                           files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Scores of posts parsed from arriving lines, with the kept classifier."""
     model = load_or_fit_post_classifier(spark, base)
     out, ckpt = _dirs(spark, "streaming_post_scoring", run_dir)
-    jobs.score_post_lines(jobs.table_stream(spark, base, "post_lines"), model, out,
-                          ckpt).awaitTermination()
+    stream = jobs.table_stream(spark, base, "post_lines", files_per_trigger)
+    jobs.score_post_lines(stream, model, out, ckpt).awaitTermination()
     return spark.read.parquet(out)
 
 
-def streaming_request_answers(spark: SparkSession, base: str,
-                              run_dir: str | None = None) -> DataFrame:
+def streaming_request_answers(spark: SparkSession, base: str, run_dir: str | None = None,
+                              files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Answers to arriving recommendation requests from the kept model."""
     model, enc = tuned_model(spark, base)
     out, ckpt = _dirs(spark, "streaming_request_answers", run_dir)
-    jobs.answer_requests(jobs.table_stream(spark, base, "rec_requests"), model, enc, out,
-                         ckpt).awaitTermination()
+    stream = jobs.table_stream(spark, base, "rec_requests", files_per_trigger)
+    jobs.answer_requests(stream, model, enc, out, ckpt).awaitTermination()
     return read_batches(spark, out, "request_id bigint, rank int, movieId bigint, "
                                     "prediction double")
 
 
-def streaming_customer_assignment(spark: SparkSession, base: str,
-                                  run_dir: str | None = None) -> DataFrame:
+def streaming_customer_assignment(spark: SparkSession, base: str, run_dir: str | None = None,
+                                  files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Arriving customers assigned to the fixed per-group centres."""
     centers, rows = group_mean_centers(spark, base)
     out, ckpt = _dirs(spark, "streaming_customer_assignment", run_dir)
-    jobs.assign_customers(jobs.table_stream(spark, base, "wholesale"), centers, rows, out,
-                          ckpt).awaitTermination()
+    stream = jobs.table_stream(spark, base, "wholesale", files_per_trigger)
+    jobs.assign_customers(stream, centers, rows, out, ckpt).awaitTermination()
     return spark.read.parquet(out)
