@@ -32,6 +32,7 @@ from tableml.operators.metrics import (
     accuracy_table,
     area_under_roc,
     balanced_hit_rate,
+    class_metrics,
     class_priors,
     confusion_counts,
     guess_accuracy,
@@ -290,20 +291,12 @@ def land_splits(spark: SparkSession, base: str, seed: int = SEED) -> list[DataFr
 
 
 def _per_class_metrics(spark: SparkSession, predicted: DataFrame) -> DataFrame:
-    conf = confusion_counts(predicted)
+    """Precision and recall of every cover class 0..6 (0.0 for a class
+    that is neither actual nor predicted)."""
+    metrics = class_metrics(confusion_counts(predicted))
     classes = spark.createDataFrame([(c,) for c in COVER_CLASSES], "label double")
-    tp = (conf.where(F.col("label") == F.col("prediction"))
-          .select("label", F.col("n").alias("tp")))
-    actual = conf.groupBy("label").agg(F.sum("n").alias("n_actual"))
-    pred = conf.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("n_pred"))
-    joined = (classes.join(tp, "label", "left").join(actual, "label", "left")
-              .join(pred, "label", "left").fillna(0))
-
-    def ratio(a: str, b: str) -> F.Column:
-        return F.when(F.col(b) > 0, F.col(a) / F.col(b)).otherwise(F.lit(0.0))
-
-    return joined.select("label", ratio("tp", "n_pred").alias("precision"),
-                         ratio("tp", "n_actual").alias("recall")).orderBy("label")
+    return (classes.join(metrics, "label", "left")
+            .fillna(0.0, subset=["precision", "recall"]).orderBy("label"))
 
 
 @dataclass
