@@ -97,3 +97,11 @@ def test_batch_jobs_write_every_report(spark, sf0001, job):
     for path in paths.values():
         assert os.path.exists(os.path.join(path, "_SUCCESS"))
         spark.read.parquet(path).count()
+
+
+def test_movie_preview_is_a_sub_multiset(spark, odd):
+    movies = spark.read.parquet(f"{odd}/movies.parquet")
+    got = Counter(rows_of_spark(ratings.movie_preview(spark, odd, 10)))
+    assert sum(got.values()) == min(10, movies.count())
+    everything = Counter(rows_of_spark(movies))
+    assert all(everything[row] >= n for row, n in got.items())

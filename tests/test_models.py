@@ -216,3 +216,25 @@ def test_centers_long(spark):
                                   "cluster int, center array<double>")
     rows = sorted(tuple(r) for r in cluster.centers_long(table).collect())
     assert rows == [(0, 0, 1.0), (0, 1, 2.0), (1, 0, 3.0), (1, 1, 4.0)]
+
+
+def test_recommend_all_users_laws(spark, data_root, tuned):
+    base = f"{data_root}/sf0.01"
+    model = tuned.best_model
+    lists = recommend.recommend_all_users(spark, base, n=5).collect()
+    users = {r.id: np.array(r.features, dtype=float) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features, dtype=float) for r in model.itemFactors.collect()}
+    by_user = {}
+    for r in lists:
+        by_user.setdefault(r.userId, []).append(r)
+    assert set(by_user) == set(users)
+    item_ids = sorted(items)
+    mat = np.array([items[i] for i in item_ids])
+    for uid in list(by_user)[:50]:
+        got = sorted(by_user[uid], key=lambda r: r.rank)
+        assert [r.rank for r in got] == list(range(1, min(5, len(items)) + 1))
+        assert all(a.score >= b.score for a, b in zip(got, got[1:]))
+        scores = mat @ users[uid]
+        listed = {r.movieId for r in got}
+        outside = [s for i, s in zip(item_ids, scores) if i not in listed]
+        assert not outside or max(outside) <= got[-1].score + 1e-5
