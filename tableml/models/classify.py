@@ -101,7 +101,7 @@ def post_tag_classifier(spark: SparkSession, base: str, fraction: float = 0.9,
         train = parted.where("train")
         test = parted.where("NOT train")
         model = text_pipeline(max_iter, reg).fit(train)
-        save_model(spark, model, "post_tag_classifier", base)
+        save_model(spark, model, "post_tag_classifier", base, ("post_lines",))
         scored = score_posts(model, test).persist()
         try:
             counts = parted.agg(F.sum(F.col("train").cast("long")).alias("n_train"),
@@ -124,7 +124,7 @@ def post_tag_classifier_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_or_fit_post_classifier(spark: SparkSession, base: str) -> PipelineModel:
-    path = latest_model_path(spark, "post_tag_classifier", base)
+    path = latest_model_path(spark, "post_tag_classifier", base, ("post_lines",))
     if path:
         return PipelineModel.load(path)
     return post_tag_classifier(spark, base).model
