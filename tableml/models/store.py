@@ -70,10 +70,13 @@ def latest_model_path(spark: SparkSession, name: str, source: str,
 
 
 def save_model(spark: SparkSession, model, name: str, source: str,
-               tables: tuple[str, ...] = ()) -> str:
-    """Save ``model`` as a new version of the kept model and mark it
-    complete; earlier versions stay."""
+               tables: tuple[str, ...] = (), extras: dict | None = None) -> str:
+    """Save ``model`` as a new version of the kept model, with any ``extras``
+    tables (written as Parquet beside it), then mark the version complete;
+    earlier versions stay."""
     path = new_version_path(model_path(spark, name, source, tables))
     model.write().save(path)
+    for extra, df in (extras or {}).items():
+        df.write.mode("errorifexists").parquet(os.path.join(path, extra))
     mark_committed(spark, path)
     return path

@@ -238,3 +238,25 @@ def test_recommend_all_users_laws(spark, data_root, tuned):
         listed = {r.movieId for r in got}
         outside = [s for i, s in zip(item_ids, scores) if i not in listed]
         assert not outside or max(outside) <= got[-1].score + 1e-5
+
+
+def test_wide_ids_round_trip_through_the_kept_model(spark, data_root):
+    import tempfile
+
+    base = f"{data_root}/sf0.001"
+    wide = tempfile.mkdtemp(prefix="wide-")
+    shift = 2 ** 40
+    # The sf0.001 ratings with every id moved beyond 32 bits.
+    (spark.read.parquet(f"{base}/ratings.parquet")
+     .withColumn("userId", F.col("userId") + shift)
+     .withColumn("movieId", F.col("movieId") + shift)
+     .write.parquet(f"{wide}/ratings.parquet"))
+    run = recommend.als_tuning(spark, wide, grid=[(4, 0.1, 5)], parallelism=1)
+    assert run.encoded.users is not None
+    model, enc = recommend.tuned_model(spark, wide)
+    assert enc.users is not None
+    pairs = spark.read.parquet(f"{wide}/ratings.parquet").select("userId", "movieId").limit(50)
+    unknown = spark.createDataFrame([(1, 2)], "userId bigint, movieId bigint")
+    scored = recommend.score_pairs(pairs.unionByName(unknown), model, enc).collect()
+    assert all(r.prediction is not None for r in scored if r.userId != 1)
+    assert [r.prediction for r in scored if r.userId == 1] == [None]
