@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableml.llm.frames import read_table, shuffle_width, without
@@ -31,8 +31,9 @@ from tableml.session import checkpoint_root
 
 SHINGLE = 5
 PERCENT = 80
-HOMES = 3  # minimum hashes by which sets find a first group
-SHARED = 3  # rare shingles that linked sets share at least
+HOMES = 2  # minimum hashes by which sets find a first group
+SHARED = 8  # rare shingles that linked sets share at least, if they have as many in common
+TOKEN_BYTES = 6  # of a shingle's fingerprint that travel; enough within two sets
 BLOCK = 1024  # sets compared with at a time
 # Shingles known to be frequent, taken as the least rare: 200,000 at most, from
 # those that stand in several documents of one batch.  They only save work.
@@ -67,6 +68,21 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    return tokens.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // TOKEN_BYTES, 8), np.uint8)
+    out[:, :TOKEN_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, TOKEN_BYTES)
+    return out.view(np.uint64).ravel()
+
+
+def sizes_allow(percent: int, size: str, least: str, most: str) -> Column:
+    """Whether a set of ``size`` can link to one of ``least`` to ``most``."""
+    return (F.col(size) * 100 >= F.col(least) * percent) & (F.col(most) * 100 >= F.col(size) * percent)
+
+
 def similar(a: int, b: int, both: np.ndarray | int, percent: int):
     return 100 * both >= percent * (a + b - both)
 
@@ -203,7 +219,7 @@ class _Sets:
                 name = set_name(s)
                 bit = name % FILTER_BITS
                 if wanted.value[bit >> 3] >> (bit & 7) & 1:
-                    out[name] = s.tobytes()
+                    out[name] = packed(s)
             return {"node": pa.array(out.keys(), pa.int64()), "tokens": pa.array(out.values(), pa.binary())}
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +229,7 @@ class _Sets:
                 for block, part, asks, node, tokens in zip(*(c.to_pylist() for c in batch.columns)):
                     if (block, part) != at:
                         at, names, members, matrix = (block, part), [], [], None
-                    tokens = np.frombuffer(tokens, np.uint64)
+                    tokens = unpacked(tokens)
                     if not asks:
                         if not names or names[-1] != node:
                             names.append(node)
@@ -265,11 +281,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     nodes = sets.nodes().checkpoint()
     different = nodes.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("homes").alias("homes"))
 
-    homes = different.select("node", F.posexplode("homes").alias("kind", "home"))
-    leaders = (homes.groupBy("kind", "home").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-               .groupBy("kind", "home", "leader").agg(F.max("n").alias("n")))
+    homes = different.select("node", "size", F.posexplode("homes").alias("kind", "home"))
+    leaders = (homes.groupBy("kind", "home").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("n"))
+               .where("n > 1").select("kind", "home", F.col("first.node").alias("leader"), F.col("first.size").alias("l_size")))
     asked = (homes.join(leaders, ["kind", "home"]).where("node <> leader")
-             .groupBy("leader", "node").agg(F.max("n").alias("n")))
+             .where(sizes_allow(percent, "size", "l_size", "l_size")).select("leader", "node").distinct())
     parts = asked.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     first = sets.links(
         asked.join(parts, "leader").select(F.col("leader").alias("block"), F.pmod("node", "parts").cast("int").alias("part"),
@@ -279,19 +295,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
 
     groups = (different.join(connected(first), "node", "left")
               .select("node", "size", F.coalesce("root", "node").alias("group")).checkpoint())
-    about = groups.groupBy("group").agg(F.count("*").alias("n"), F.min("size").alias("least"))
+    about = groups.groupBy("group").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
     matrix = sets.rare_tokens(sets.frequent()).join(groups, "node").select("token", "group").distinct()
     other = matrix.withColumnRenamed("group", "other")
     needed = F.least(F.lit(SHARED), F.ceil(F.col("least") * percent / 100), F.ceil(F.col("o_least") * percent / 100))
     pairs = (matrix.join(other, "token").where("group < other").groupBy("group", "other").agg(F.count("*").alias("shared"))
-             .join(about, "group").join(about.select(*(F.col(c).alias(n) for c, n in zip(("group", "n", "least"), ("other", "o_n", "o_least")))), "other")
-             .where(F.col("shared") >= needed)
+             .join(about, "group").join(about.select(*(F.col(c).alias(n) for c, n in zip(about.columns, ("other", "o_n", "o_least", "o_most")))), "other")
+             .where((F.col("shared") >= needed) & (F.col("most") * 100 >= F.col("o_least") * percent)
+                    & (F.col("o_most") * 100 >= F.col("least") * percent))
              .select(F.when(F.col("n") >= F.col("o_n"), F.col("group")).otherwise(F.col("other")).alias("block"),
                      F.when(F.col("n") >= F.col("o_n"), F.col("other")).otherwise(F.col("group")).alias("asking"),
+                     F.when(F.col("n") >= F.col("o_n"), F.col("least")).otherwise(F.col("o_least")).alias("least"),
+                     F.when(F.col("n") >= F.col("o_n"), F.col("most")).otherwise(F.col("o_most")).alias("most"),
                      F.ceil(F.greatest("n", "o_n") / BLOCK).cast("int").alias("parts")).checkpoint())
     opened = pairs.select("block", "parts").distinct()
     second = sets.links(
-        pairs.join(groups, F.col("asking") == F.col("group"))
+        pairs.join(groups, F.col("asking") == F.col("group")).where(sizes_allow(percent, "size", "least", "most"))
         .select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(1).alias("asks"), "node")
         .unionByName(opened.join(groups, F.col("block") == F.col("group"))
                      .select("block", F.pmod("node", "parts").cast("int").alias("part"), F.lit(0).alias("asks"), "node")))
