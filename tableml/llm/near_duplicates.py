@@ -35,9 +35,10 @@ HOMES = 2  # minimum hashes by which sets find a first group
 SHARED = 8  # rare shingles that linked sets share at least, if they have as many in common
 TOKEN_BYTES = 6  # of a shingle's fingerprint that travel; enough within two sets
 BLOCK = 1024  # sets compared with at a time
-# Shingles known to be frequent, taken as the least rare: 200,000 at most, from
-# those that stand in several documents of one batch.  They only save work.
-FREQUENT, SEVERAL = 200_000, 8
+# At most so many shingles are known as frequent and taken as the least rare.
+# They are found among those that repeat within a slice of rows.  Which ones are
+# known changes the work that is done, never the result.
+FREQUENT = 1_000_000
 FILTER_BITS = 1 << 27  # of the fixed-size filter for sets that have to travel
 
 
@@ -116,6 +117,9 @@ class _Sets:
 
     def __init__(self, docs: DataFrame, shingle: int, percent: int):
         self.docs, self.shingle, self.percent = docs, shingle, percent
+        frequent = self.frequent()
+        order = np.argsort(frequent)
+        self.known = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
 
     def each(self, schema: str, rows: Callable[[list, list[np.ndarray]], dict]) -> DataFrame:
         shingle = self.shingle
@@ -129,28 +133,37 @@ class _Sets:
         return self.docs.mapInArrow(run, schema)
 
     def nodes(self) -> DataFrame:
-        """``id, node, size, homes`` of every text."""
+        """``id, node, size, homes`` of every text, and ``rare``, its number of
+        shingles that are not known as frequent."""
+        known = self.known
+
         def rows(ids, sets):
             homes = [[int(mix(s + np.uint64(j)).min() >> np.uint64(1)) for j in range(HOMES)] if len(s) else [] for s in sets]
             return {"id": ids, "node": [set_name(s) for s in sets], "size": [len(s) for s in sets],
+                    "rare": [len(s) - int(np.isin(s, known.value[0]).sum()) if len(s) else 0 for s in sets],
                     "homes": pa.array(homes, pa.list_(pa.int64()))}
-        return self.each("id long, node long, size long, homes array<long>", rows)
+        return self.each("id long, node long, size long, rare long, homes array<long>", rows)
 
     def frequent(self) -> np.ndarray:
         """Frequent shingles, the least frequent first."""
         def rows(_, sets):
             tokens, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            return {"token": tokens[n >= SEVERAL].view(np.int64), "n": n[n >= SEVERAL]}
-        top = (self.each("token long, n long", rows).groupBy("token").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "token").limit(FREQUENT).collect())
-        return np.array([r["token"] for r in reversed(top)], np.int64).view(np.uint64)
-
-    def rare_tokens(self, frequent: np.ndarray) -> DataFrame:
+            return {"token": tokens[n > 1].view(np.int64), "n": n[n > 1]}
+        counts = self.each("token long, n long", rows).groupBy("token").agg(F.least(F.sum("n"), F.lit(10_000)).alias("n")).checkpoint()
+        least, total = 10_001, 0
+        for row in counts.groupBy("n").agg(F.count("*").alias("tokens")).orderBy(F.desc("n")).collect():  # 10,000 at most
+            total += row["tokens"]
+            if total > FREQUENT:
+                break
+            least = row["n"]
+        top = counts.where(F.col("n") >= least).toArrow()
+        token, n = (top.column(c).to_numpy() for c in ("token", "n"))
+        return token[np.lexsort((token, n))].astype(np.int64).view(np.uint64)
+
+    def rare_tokens(self) -> DataFrame:
         """``node, token``: the rarest shingles of each set, where another set
         has the same among its rarest."""
-        percent, shards = self.percent, shuffle_width(self.docs.sparkSession)
-        order = np.argsort(frequent)
-        known = self.docs.sparkSession.sparkContext.broadcast((frequent[order], order))
+        percent, shards, known = self.percent, shuffle_width(self.docs.sparkSession), self.known
 
         def rows(_, sets):
             table, rank = known.value
@@ -279,10 +292,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     usable = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = _Sets(usable, shingle, percent)
     nodes = sets.nodes().checkpoint()
-    different = nodes.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("homes").alias("homes"))
+    different = nodes.where("size > 0").groupBy("node").agg(
+        *(F.first(c).alias(c) for c in ("size", "rare", "homes")))
 
-    homes = different.select("node", "size", F.posexplode("homes").alias("kind", "home"))
-    leaders = (homes.groupBy("kind", "home").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("n"))
+    homes = different.select("node", "size", "rare", F.posexplode("homes").alias("kind", "home"))
+    # Edits make shingles that few documents have, so the set with the fewest of
+    # them is what its copies were most likely made from.
+    leaders = (homes.groupBy("kind", "home").agg(F.min(F.struct("rare", "node", "size")).alias("first"), F.count("*").alias("n"))
                .where("n > 1").select("kind", "home", F.col("first.node").alias("leader"), F.col("first.size").alias("l_size")))
     asked = (homes.join(leaders, ["kind", "home"]).where("node <> leader")
              .where(sizes_allow(percent, "size", "l_size", "l_size")).select("leader", "node").distinct())
@@ -296,12 +312,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     groups = (different.join(connected(first), "node", "left")
               .select("node", "size", F.coalesce("root", "node").alias("group")).checkpoint())
     about = groups.groupBy("group").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
-    matrix = sets.rare_tokens(sets.frequent()).join(groups, "node").select("token", "group").distinct()
-    other = matrix.withColumnRenamed("group", "other")
-    needed = F.least(F.lit(SHARED), F.ceil(F.col("least") * percent / 100), F.ceil(F.col("o_least") * percent / 100))
-    pairs = (matrix.join(other, "token").where("group < other").groupBy("group", "other").agg(F.count("*").alias("shared"))
+    must = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
+    matrix = (sets.rare_tokens().join(groups, "node").groupBy("token", "group").agg(F.min(must).alias("must")))
+    other = matrix.select("token", F.col("group").alias("other"), F.col("must").alias("o_must"))
+    pairs = (matrix.join(other, "token").where("group < other").groupBy("group", "other")
+             .agg(F.count("*").alias("shared"), F.min(F.least("must", "o_must")).alias("needed")).where("shared >= needed")
              .join(about, "group").join(about.select(*(F.col(c).alias(n) for c, n in zip(about.columns, ("other", "o_n", "o_least", "o_most")))), "other")
-             .where((F.col("shared") >= needed) & (F.col("most") * 100 >= F.col("o_least") * percent)
+             .where((F.col("most") * 100 >= F.col("o_least") * percent)
                     & (F.col("o_most") * 100 >= F.col("least") * percent))
              .select(F.when(F.col("n") >= F.col("o_n"), F.col("group")).otherwise(F.col("other")).alias("block"),
                      F.when(F.col("n") >= F.col("o_n"), F.col("other")).otherwise(F.col("group")).alias("asking"),
