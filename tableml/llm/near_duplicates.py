@@ -69,6 +69,13 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def among(tokens: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which tokens stand in the sorted ``table``."""
+    if not len(table):
+        return np.zeros(len(tokens), bool)
+    return table[np.minimum(np.searchsorted(table, tokens), len(table) - 1)] == tokens
+
+
 def packed(tokens: np.ndarray) -> bytes:
     return tokens.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
 
@@ -140,7 +147,7 @@ class _Sets:
         def rows(ids, sets):
             homes = [[int(mix(s + np.uint64(j)).min() >> np.uint64(1)) for j in range(HOMES)] if len(s) else [] for s in sets]
             return {"id": ids, "node": [set_name(s) for s in sets], "size": [len(s) for s in sets],
-                    "rare": [len(s) - int(np.isin(s, known.value[0]).sum()) if len(s) else 0 for s in sets],
+                    "rare": [len(s) - int(among(s, known.value[0]).sum()) for s in sets],
                     "homes": pa.array(homes, pa.list_(pa.int64()))}
         return self.each("id long, node long, size long, rare long, homes array<long>", rows)
 
@@ -172,14 +179,10 @@ class _Sets:
                 if not len(s):
                     continue
                 keep = len(s) - least_overlap(len(s), percent) + SHARED
-                if len(table):
-                    at = np.minimum(np.searchsorted(table, s), len(table) - 1)
-                    often = table[at] == s
-                    rare = s[~often]
-                    if len(rare) < keep:
-                        rare = np.concatenate([rare, s[often][np.argsort(rank[at[often]])]])
-                else:
-                    rare = s
+                often = among(s, table)
+                rare = s[~often]
+                if len(rare) < keep:
+                    rare = np.concatenate([rare, s[often][np.argsort(rank[np.searchsorted(table, s[often])])]])
                 tokens.append(rare[:keep])
                 nodes.append(np.full(len(tokens[-1]), set_name(s), np.int64))
             token = np.concatenate([*tokens, np.zeros(0, np.uint64)])

@@ -12,7 +12,7 @@ windows through to the exact step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -62,21 +62,28 @@ def _counters(groups: np.ndarray) -> list[np.ndarray]:
     return [mix(groups + np.uint64(k)) % np.uint64(WIDTH) + np.uint64(k * WIDTH) for k in range(1, DEPTH + 1)]
 
 
-def repetition_sketch(docs: DataFrame, window: int = WINDOW) -> np.ndarray:
+def _anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
+    """The word groups that are the smallest of a window, once for each place."""
+    inside, _, smallest, groups, _ = _windows(data, offsets, window)
+    if not inside.any():
+        return groups[:0]
+    n = window - _group(window) + 1
+    edge = np.zeros(n - 1, np.uint64)
+    covering = np.concatenate([edge, np.where(inside, smallest, np.uint64(0)), edge])
+    return groups[slide(np.maximum, covering, n) == groups]
+
+
+def repetition_sketch(docs: DataFrame, anchors: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Bits of the merged sketch's counters that reached two.
 
-    ``docs`` has the columns ``id`` and ``text``.
+    ``docs`` has the columns ``id`` and ``text``; ``anchors`` gives what is
+    counted in a slice of texts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for _, data, offsets in text_slices(batch.column(1)):
-                inside, _, smallest, groups, _ = _windows(data, offsets, window)
-                if inside.any():
-                    n = window - _group(window) + 1
-                    edge = np.zeros(n - 1, np.uint64)
-                    covering = np.concatenate([edge, np.where(inside, smallest, np.uint64(0)), edge])
-                    found.append(groups[slide(np.maximum, covering, n) == groups])
+                found.append(anchors(data, offsets))
             if found:
                 cells, n = np.unique(np.concatenate(_counters(np.concatenate(found))), return_counts=True)
                 cells = np.repeat(cells - np.uint64(WIDTH), np.minimum(n, 2))
@@ -113,6 +120,15 @@ def repetition_sketch(docs: DataFrame, window: int = WINDOW) -> np.ndarray:
     return bits.ravel()
 
 
+def repeats(anchors: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which anchors the sketch estimates to stand in two places or more."""
+    seen = np.ones(len(anchors), bool)
+    for cells in _counters(anchors):
+        cells = cells - np.uint64(WIDTH)
+        seen &= (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return seen
+
+
 def _suspects(data: np.ndarray, offsets: np.ndarray, window: int, bits: np.ndarray):
     """Positions (in words of the slice) and fingerprints of the windows
     estimated to repeat, and the words' rows."""
@@ -120,10 +136,7 @@ def _suspects(data: np.ndarray, offsets: np.ndarray, window: int, bits: np.ndarr
     if not len(inside):
         return np.zeros(0, np.int64), prints, row
     new = np.concatenate([[True], smallest[1:] != smallest[:-1]])
-    seen = np.ones(int(new.sum()), bool)
-    for cells in _counters(smallest[new]):
-        cells = cells - np.uint64(WIDTH)
-        seen &= (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    seen = repeats(smallest[new], bits)
     at = np.flatnonzero(seen[np.cumsum(new) - 1] & inside)
     return at, prints[at], row
 
@@ -190,7 +203,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str =
     """
     usable = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
               .where("id is not null and text is not null"))
-    sketch = docs.sparkSession.sparkContext.broadcast(repetition_sketch(usable, window))
+    sketch = docs.sparkSession.sparkContext.broadcast(
+        repetition_sketch(usable, lambda data, offsets: _anchors(data, offsets, window)))
     firsts = _first_windows(usable, window, sketch)
     docs = without(docs, ["n_words", "n_removed"])
     at, key = docs.columns.index(text_col), docs.columns.index(id_col)
