@@ -316,9 +316,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
               .select("node", "size", F.coalesce("root", "node").alias("group")).checkpoint())
     about = groups.groupBy("group").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
     must = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
-    matrix = (sets.rare_tokens().join(groups, "node").groupBy("token", "group").agg(F.min(must).alias("must")))
-    other = matrix.select("token", F.col("group").alias("other"), F.col("must").alias("o_must"))
-    pairs = (matrix.join(other, "token").where("group < other").groupBy("group", "other")
+    rare = sets.rare_tokens().join(groups, "node").checkpoint()
+    # Shingles that no other set has count against every link.  Of two linked sets
+    # at least one has no more of them than half of what the similarity allows, so
+    # two groups without any such "light" set stay closed.
+    own = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * percent / 100) + SHARED) - F.col("n")
+    light = (rare.groupBy("node", "size", "group").agg(F.count("*").alias("n")).withColumn("own", own)
+             .groupBy("group").agg(F.max(F.col("own") * 2 * percent <= (F.col("size") - F.col("own")) * (100 - percent)).alias("light")))
+    matrix = rare.groupBy("token", "group").agg(F.min(must).alias("must")).join(light, "group").checkpoint()
+    other = matrix.select("token", F.col("group").alias("other"), F.col("must").alias("o_must"), F.col("light").alias("o_light"))
+    pairs = (matrix.where("light").join(other, "token").where("group < other or (group <> other and not o_light)").groupBy("group", "other")
              .agg(F.count("*").alias("shared"), F.min(F.least("must", "o_must")).alias("needed")).where("shared >= needed")
              .join(about, "group").join(about.select(*(F.col(c).alias(n) for c, n in zip(about.columns, ("other", "o_n", "o_least", "o_most")))), "other")
              .where((F.col("most") * 100 >= F.col("o_least") * percent)

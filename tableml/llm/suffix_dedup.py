@@ -63,6 +63,15 @@ def first_places(entries: np.ndarray) -> np.ndarray:
     return entries
 
 
+def _packed(entries: np.ndarray) -> bytes:
+    """All first bytes, then all second ones: most are alike and compress well."""
+    return entries.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(ENTRY.itemsize, -1).T.copy().view(ENTRY).ravel()
+
+
 class _Strings:
     """Fingerprints of a slice's byte strings, and the runs they form."""
 
@@ -116,7 +125,7 @@ def _indexed(entries: DataFrame, shards: int, keep: Callable[[np.ndarray], dict]
         family = SuffixLevels()
         for batch in batches:
             for data in batch.column(1).to_pylist():
-                family.add(np.frombuffer(data, ENTRY))
+                family.add(_unpacked(data))
         merged = family.merged()
         out = keep(merged) if len(merged) else {}
         for lo in range(0, len(next(iter(out.values()), ())), 1 << 16):
@@ -130,7 +139,7 @@ def _dealt(entries: list[np.ndarray], shards: int) -> pa.RecordBatch:
     merged = first_places(np.concatenate([*entries, np.zeros(0, ENTRY)]))
     cuts = np.searchsorted(merged["key"], np.array([(k << 64) // shards for k in range(1, shards)], np.uint64))
     return pa.RecordBatch.from_pydict({"shard": pa.array(range(shards), pa.int32()),
-                                       "data": pa.array([p.tobytes() for p in np.split(merged, cuts)], pa.binary())})
+                                       "data": pa.array(map(_packed, np.split(merged, cuts)), pa.binary())})
 
 
 def _entries(key, detail, ids, start) -> np.ndarray:
