@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableml.functions.text import NUM_TERM_BUCKETS, tag_label
-from tableml.models.store import latest_model_path, save_model
+from tableml.models.store import kept_name, latest_model_path, save_model
 from tableml.models.sweep import DEFAULT_PARALLELISM, sweep
 from tableml.operators.metrics import (
     accuracy_table,
@@ -96,12 +96,12 @@ def post_tag_classifier(spark: SparkSession, base: str, fraction: float = 0.9,
     posts = read_posts(spark, base).accepted
     labelled = posts.withColumn("Label", tag_label("Tags"))
     drawn = stratified_key_draw("Id", "Label", fraction, seed)
-    parted = spread(labelled.withColumn("train", drawn), 50_000).persist()
+    parted = labelled.withColumn("train", drawn).persist()
     try:
         train = parted.where("train")
         test = parted.where("NOT train")
         model = text_pipeline(max_iter, reg).fit(train)
-        save_model(spark, model, "post_tag_classifier", base, ("post_lines",))
+        save_model(spark, model, kept_name("post_tag_classifier", fraction, seed, max_iter, reg), base, ("post_lines",))
         scored = score_posts(model, test).persist()
         try:
             counts = parted.agg(F.sum(F.col("train").cast("long")).alias("n_train"),
@@ -124,7 +124,7 @@ def post_tag_classifier_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_or_fit_post_classifier(spark: SparkSession, base: str) -> PipelineModel:
-    path = latest_model_path(spark, "post_tag_classifier", base, ("post_lines",))
+    path = latest_model_path(spark, kept_name("post_tag_classifier", 0.9, SEED, 30, 0.02), base, ("post_lines",))
     if path:
         return PipelineModel.load(path)
     return post_tag_classifier(spark, base).model
@@ -208,7 +208,7 @@ def _run_forest(spark: SparkSession, rows: DataFrame, features: list[str], label
                                                                      list[str], DataFrame]:
     pipeline, indexer = _forest_pipeline(features, label, rows, trees, seed)
     train, test = hash_split(rows, list(weights), seed, ["train", "test"])
-    train = spread(train, 1_000).persist()
+    train = spread(train).persist()
     try:
         model = pipeline.fit(train)
     finally:
@@ -340,7 +340,7 @@ def land_cover_tree(spark: SparkSession, base: str, seed: int = SEED,
     recall, confusion counts, the priors-guessing baseline, the candidate
     grid and the best candidate's test accuracy."""
     train, valid, test = land_splits(spark, base, seed)
-    train, valid = spread(train, 1_000).persist(), spread(valid, 1_000).persist()
+    train, valid = spread(train).persist(), spread(valid).persist()
     try:
         model = _tree("gini", 4, 100, seed).fit(train)
         predicted = model.transform(valid).select("label", "prediction").persist()
@@ -364,7 +364,7 @@ def land_cover_tree(spark: SparkSession, base: str, seed: int = SEED,
 def land_cover_tree_job(spark: SparkSession, base: str) -> DataFrame:
     """Per-class validation precision and recall of the depth-4 tree."""
     train, valid, _ = land_splits(spark, base)
-    train = spread(train, 1_000).persist()
+    train = spread(train).persist()
     try:
         model = _tree("gini", 4, 100).fit(train)
     finally:
@@ -375,7 +375,7 @@ def land_cover_tree_job(spark: SparkSession, base: str) -> DataFrame:
 def land_cover_tree_grid(spark: SparkSession, base: str) -> DataFrame:
     """The eight tree settings ranked by validation accuracy."""
     train, valid, _ = land_splits(spark, base)
-    train, valid = spread(train, 1_000).persist(), spread(valid, 1_000).persist()
+    train, valid = spread(train).persist(), spread(valid).persist()
     try:
         table, _ = tree_grid(spark, train, valid)
         table = spark.createDataFrame(table.collect(), table.schema)

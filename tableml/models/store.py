@@ -25,7 +25,7 @@ from tableml.sources.folders import (
     path_exists,
 )
 
-__all__ = ["is_directory", "latest_model_path", "list_children", "model_path", "path_exists",
+__all__ = ["is_directory", "kept_name", "latest_model_path", "list_children", "model_path", "path_exists",
            "save_model", "table_location"]
 
 
@@ -52,6 +52,11 @@ def _input_digest(spark: SparkSession, source: str, tables: tuple[str, ...]) ->
     return h.hexdigest()[:16]
 
 
+def kept_name(name: str, *settings) -> str:
+    """Name of a kept model with the settings it was fitted under."""
+    return f"{name}-{hashlib.sha1(repr(settings).encode('utf-8')).hexdigest()[:12]}"
+
+
 def model_path(spark: SparkSession, name: str, source: str,
                tables: tuple[str, ...] = ()) -> str:
     """Folder of the kept model ``name`` fitted on ``tables`` of ``source``."""

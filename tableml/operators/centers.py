@@ -4,8 +4,8 @@ Centres are model-sized (one vector per cluster), so they travel inside
 the expression as literals and no join or shuffle is needed.  A few
 centres become plain arithmetic, which stays in generated code; many
 centres become one literal array scanned by array functions, so the
-expression (and its compile time) does not grow with their number.  The
-number of centres is checked before anything is built.
+expression (and its compile time) does not grow with their number.  Both
+compute the same sums in the same order.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the number of centres.
-MAX_CENTERS = 4096
 # Largest centres-times-width product written out as arithmetic terms.
 MAX_INLINE_TERMS = 512
 
@@ -24,7 +22,8 @@ MAX_INLINE_TERMS = 512
 def squared_distance(features: str | Column, center: Sequence[float]) -> Column:
     """Squared Euclidean distance from an array column to one centre."""
     f = F.col(features) if isinstance(features, str) else features
-    terms = [F.pow(f.getItem(i) - F.lit(float(c)), 2) for i, c in enumerate(center)]
+    terms = [(f.getItem(i) - F.lit(float(c))) * (f.getItem(i) - F.lit(float(c)))
+             for i, c in enumerate(center)]
     total = terms[0]
     for t in terms[1:]:
         total = total + t
@@ -39,8 +38,6 @@ def nearest_center(features: str | Column, centers: Sequence[Sequence[float]]) -
     """
     if not centers:
         raise ValueError("at least one centre is required")
-    if len(centers) > MAX_CENTERS:
-        raise ValueError(f"{len(centers)} centres exceed the limit of {MAX_CENTERS}")
     width = len(centers[0])
     if any(len(c) != width for c in centers):
         raise ValueError("centres differ in width")
@@ -81,12 +78,6 @@ def cost_at_centers(df: DataFrame, centers: Sequence[Sequence[float]],
 
 
 def collect_centers(centers: DataFrame, vector: str, order: Sequence[str]) -> list[list[float]]:
-    """Bring a small table of centres to the driver, in ``order``.
-
-    Refuses more than ``MAX_CENTERS`` rows, so an unexpectedly large
-    grouping fails instead of flooding the driver.
-    """
-    rows = centers.orderBy(*order).limit(MAX_CENTERS + 1).collect()
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} centres")
+    """Bring a small table of centres to the driver, in ``order``."""
+    rows = centers.orderBy(*order).collect()
     return [list(map(float, r[vector])) for r in rows], rows

@@ -2,26 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_rows_per_partition: int = 5_000,
-           max_partitions: int | None = None) -> DataFrame:
-    """``df`` split into enough partitions for an iterative fit.
-
-    A small input read from one file arrives as one partition, and every
-    pass of a fit then runs as a single task.  An input that already has
-    the cluster's default parallelism is returned unchanged without being
-    counted, so large inputs pay nothing.  Otherwise it is spread to one
-    partition per ``min_rows_per_partition`` rows, at most the default
-    parallelism: per-task overhead (for example a dense gradient per task)
-    outweighs parallel work on tiny partitions.
-    """
-    target = max_partitions or df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= target:
-        return df
-    wanted = min(target, max(1, math.ceil(df.count() / max(1, min_rows_per_partition))))
-    return df.repartition(wanted) if wanted > current else df
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt evenly over ``partitions``, by default as many as the session
+    runs tasks at once, so that no pass of a fit waits for one large file."""
+    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableml.operators.metrics import (
-    accuracy_table,
     class_metrics,
     class_priors,
-    confusion_counts,
 )
 from tableml.sources.tables import LAND_FEATURES, load, read_land_cells
 
@@ -29,28 +27,27 @@ conf AS (SELECT label, prediction, count(*) AS n FROM p GROUP BY ALL)"""
 
 
 def area_baseline(land_cells: DataFrame) -> DataFrame:
-    """Rows with cover_type in 1..7 as (label, prediction), where the
-    prediction is the most frequent class of the row's wilderness area
-    (ties to the smaller class).
+    """``label, prediction, n``: counts of the rows with cover_type in 1..7,
+    where the prediction is the most frequent class of the row's wilderness
+    area (ties to the smaller class).
 
-    The per-area majority table has one row per area; the adaptive planner
-    sees its size at run time and broadcasts it into the join.
+    The rows are counted per area and class first; only those counts are
+    shuffled.
     """
     rows = (land_cells.where(F.col("cover_type").between(1, 7))
             .select(*AREAS, (F.col("cover_type") - 1).cast("double").alias("label")))
     counts = rows.groupBy(*AREAS, "label").agg(F.count(F.lit(1)).alias("n"))
     first = Window.partitionBy(*AREAS).orderBy(F.desc("n"), F.asc("label"))
-    majority = (counts.withColumn("rn", F.row_number().over(first))
-                .where(F.col("rn") == 1)
-                .select(*AREAS, F.col("label").alias("prediction")))
-    return rows.join(majority, AREAS).select("label", "prediction")
+    majority = counts.withColumn("prediction", F.first("label").over(
+        first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    return majority.groupBy("label", "prediction").agg(F.sum("n").alias("n"))
 
 
 LAND_COVER_BASELINE_CONFUSION_SQL = f"WITH {_BASELINE_CTE} SELECT * FROM conf"
 
 
 def land_cover_baseline_confusion(spark: SparkSession, base: str) -> DataFrame:
-    return confusion_counts(area_baseline(load(spark, base, "land_cells")))
+    return area_baseline(load(spark, base, "land_cells"))
 
 
 LAND_COVER_BASELINE_CLASS_METRICS_SQL = f"""
@@ -67,8 +64,7 @@ LEFT JOIN aa ON cls.k = aa.k"""
 
 
 def land_cover_baseline_class_metrics(spark: SparkSession, base: str) -> DataFrame:
-    conf = confusion_counts(area_baseline(load(spark, base, "land_cells")))
-    return class_metrics(conf)
+    return class_metrics(area_baseline(load(spark, base, "land_cells")))
 
 
 LAND_COVER_BASELINE_ACCURACY_SQL = f"""
@@ -79,7 +75,10 @@ FROM p"""
 
 
 def land_cover_baseline_accuracy(spark: SparkSession, base: str) -> DataFrame:
-    return accuracy_table(area_baseline(load(spark, base, "land_cells")))
+    right = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
+    return (area_baseline(load(spark, base, "land_cells"))
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), (right / F.sum("n")).alias("accuracy"))
+            .withColumn("error", 1 - F.col("accuracy")))
 
 
 LAND_COVER_CLASS_PRIORS_SQL = """

@@ -106,7 +106,7 @@ def read_vectors(spark: SparkSession, path: str, sep: str = " ", drop_empty: boo
     """
     lines = read_lines(spark, path).where(F.length(_strip_ws(F.col("value"))) > 0)
     if skip_prefix:
-        lines = lines.where(F.instr("value", skip_prefix) == 0)
+        lines = lines.where(~F.startswith("value", F.lit(skip_prefix)))
     raw = _split_fields(F.col("value"), sep)
     if drop_empty:
         raw = F.filter(raw, lambda x: F.length(_strip_ws(x)) > 0)

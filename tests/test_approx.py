@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
+from comparing import duck
 from tableml.plans import approx
 from tableml.plans.botnet import BOTNET_DISTINCT_IPS_SQL
 from tableml.plans.ratings import GENRE_RATING_STATS_SQL

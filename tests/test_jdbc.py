@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 from tableml.sources import jdbc
 from tableml.sources.tables import read_botnet, read_config
 

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 from tableml.models.classify import measurement_forest
 from tableml.plans import catalog, config, ratings
 from tableml.sources.tables import read_config, read_ratings

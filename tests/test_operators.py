@@ -159,14 +159,20 @@ def test_measures_agree_with_spark_evaluators(spark):
     assert squared_error_table(reg).first().rmse == pytest.approx(rmse)
 
 
-def test_spread_only_splits_small_inputs(spark):
+def test_spread_follows_its_parameter(spark):
     from tableml.operators.partitioning import spread
 
     one = spark.range(40_000).coalesce(1)
-    assert spread(one, 5_000).rdd.getNumPartitions() == 8
-    assert spread(one, 50_000).rdd.getNumPartitions() == 1
-    many = spark.range(100).repartition(16)
-    assert spread(many) is many
+    assert spread(one, 5).rdd.getNumPartitions() == 5
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_more_than_4096_centres(spark):
+    from tableml.operators.centers import assign_to_centers
+
+    points = spark.createDataFrame([([4500.2],), ([0.0],)], "features array<double>")
+    got = assign_to_centers(points, [[float(i)] for i in range(5000)]).collect()
+    assert [r.cluster for r in got] == [4500, 0]
 
 
 def test_confidence_and_target(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from tableml.plans import (
     botnet,
     catalog,
