@@ -31,7 +31,7 @@ from tableml.session import checkpoint_root
 
 SHINGLE = 5
 PERCENT = 80
-HOMES = 2  # minimum hashes by which sets find a first group
+HOMES = 4  # minimum hashes by which sets find a first group
 SHARED = 8  # rare shingles that linked sets share at least, if they have as many in common
 TOKEN_BYTES = 6  # of a shingle's fingerprint that travel; enough within two sets
 BLOCK = 1024  # sets compared with at a time
