@@ -4,13 +4,15 @@ Two documents link when their shingle sets have at least a given Jaccard
 similarity; a component is everything that links reach.  Equal sets are one
 set from the start, so exact copies cost nothing more.
 
-1. Sets that share a minimum hash are compared with one of them.  The linked
-   ones are a group of similar documents, however large.
+1. Sets that share a minimum hash are compared with one of them.  Those that it
+   links to, and those that are at least half as similar, are a group of similar
+   documents, however large.
 2. A token-group matrix holds, for each group, the union of its sets' rarest
    shingles.  Two sets of the wanted similarity always share several of these,
    so groups that share fewer cannot link and stay closed.
 3. The remaining pairs of groups are opened: the smaller group's sets are
-   compared with the other's, in blocks.
+   compared with the other's, in blocks.  So are the sets within a group that
+   step 1 has not linked to most of it.
 
 No pairs within a group are ever listed, and sets travel only for groups that
 are opened.
@@ -119,6 +121,17 @@ def connected(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def similar_roots(compared: DataFrame, placed: DataFrame) -> DataFrame:
+    """``root, group``: for linked sets' ``root``, the one among those that a
+    comparison found similar to it which most others are similar to."""
+    pairs = (compared.join(placed.select(F.col("node").alias("a"), "root"), "a")
+             .join(placed.select(F.col("node").alias("b"), F.col("root").alias("host")), "b")
+             .where("root <> host").select("root", "host").distinct().checkpoint())
+    hosts = pairs.groupBy("host").agg(F.count("*").alias("n"))
+    return (pairs.unionByName(hosts.select(F.col("host").alias("root"), "host")).join(hosts, "host")
+            .groupBy("root").agg(F.max(F.struct("n", "host")).alias("best")).select("root", F.col("best.host").alias("group")))
+
+
 class _Sets:
     """Shingle sets of a table's texts, made anew from the texts when needed."""
 
@@ -211,14 +224,16 @@ class _Sets:
         return (self.each("shard int, data binary", rows).repartition(shards, "shard")
                 .mapInArrow(repeated, "token long, node long"))
 
-    def links(self, placed: DataFrame) -> DataFrame:
-        """``a, b``: for each asking set a similar set of its block, if there is one.
+    def links(self, placed: DataFrame, percent: int) -> DataFrame:
+        """``a, b, near``: links from asking sets to their block's sets that are
+        similar by ``percent``, and whether they are so by the wanted similarity.
 
         ``placed`` has ``block`` and ``part``, which name a block, ``node``, and
         ``asks``: whether the set is compared with the block's others or is one
-        of them.
+        of them.  ``root`` names what a set is already linked to; of all sets that
+        are linked by then, one is enough.
         """
-        percent, spark = self.percent, self.docs.sparkSession
+        wanted_percent, spark = self.percent, self.docs.sparkSession
         place = F.pmod("node", F.lit(FILTER_BITS))
         words = placed.select(place.alias("bit")).distinct().groupBy(F.shiftright("bit", 16).alias("word")).agg(
             F.collect_list((F.col("bit") % 65536).cast("int")).alias("bits"))
@@ -239,24 +254,25 @@ class _Sets:
             return {"node": pa.array(out.keys(), pa.int64()), "tokens": pa.array(out.values(), pa.binary())}
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            at, names, members, matrix = None, [], [], None
+            at, names, roots, members, matrix = None, [], [], [], None
             for batch in batches:
                 found = []
-                for block, part, asks, node, tokens in zip(*(c.to_pylist() for c in batch.columns)):
+                for block, part, asks, node, root, tokens in zip(*(c.to_pylist() for c in batch.columns)):
                     if (block, part) != at:
-                        at, names, members, matrix = (block, part), [], [], None
+                        at, names, roots, members, matrix = (block, part), [], [], [], None
                     tokens = unpacked(tokens)
                     if not asks:
                         if not names or names[-1] != node:
                             names.append(node)
+                            roots.append(root)
                             members.append(tokens)
                         continue
                     if matrix is None:
                         sizes = np.array([len(m) for m in members])
                         flat = np.concatenate([*members, np.zeros(0, np.uint64)])
                         order = np.argsort(flat, kind="stable")
-                        matrix = flat[order], np.repeat(np.arange(len(members)), sizes)[order], sizes
-                    flat, owner, sizes = matrix
+                        matrix = flat[order], np.repeat(np.arange(len(members)), sizes)[order], sizes, np.array(roots, np.int64)
+                    flat, owner, sizes, known = matrix
                     if not len(flat):
                         continue
                     lo, hi = np.searchsorted(flat, tokens, "left"), np.searchsorted(flat, tokens, "right")
@@ -268,15 +284,20 @@ class _Sets:
                     inside = np.repeat(lo - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
                     both = np.bincount(owner[inside], minlength=len(sizes))
                     linked = np.flatnonzero(similar(sizes, len(tokens), both, percent))
-                    if len(linked):
-                        found.append((node, names[linked[0]]))
+                    if not len(linked):
+                        continue
+                    reached, one = np.unique(known[linked], return_index=True)
+                    for i in linked[one].tolist():
+                        found.append((node, names[i], bool(similar(sizes[i], len(tokens), both[i], wanted_percent))))
+                    if len(reached) > 1:  # they are linked now, through this set
+                        known[np.isin(known, reached)] = reached[0]
                 if found:
-                    yield pa.RecordBatch.from_pydict(dict(zip("ab", (pa.array(x, pa.int64()) for x in zip(*found)))))
+                    yield pa.RecordBatch.from_pydict(dict(zip(("a", "b", "near"), map(list, zip(*found)))))
 
         sets = self.each("node long, tokens binary", rows)
-        return (placed.join(sets, "node").select("block", "part", "asks", "node", "tokens")
+        return (placed.join(sets, "node").select("block", "part", "asks", "node", "root", "tokens")
                 .repartition("block", "part").sortWithinPartitions("block", "part", "asks", "node")
-                .mapInArrow(compare, "a long, b long"))
+                .mapInArrow(compare, "a long, b long, near boolean"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id",
@@ -308,41 +329,57 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     parts = asked.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     first = sets.links(
         asked.join(parts, "leader").select(F.col("leader").alias("block"), F.pmod("node", "parts").cast("int").alias("part"),
-                                           F.lit(1).alias("asks"), "node")
+                                           F.lit(1).alias("asks"), "node", F.col("node").alias("root"))
         .unionByName(parts.select(F.col("leader").alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                                  F.lit(0).alias("asks"), F.col("leader").alias("node")))).checkpoint()
+                                  F.lit(0).alias("asks"), F.col("leader").alias("node"), F.col("leader").alias("root"))),
+        percent // 2).checkpoint()
+
+    linked = first.where("near").select("a", "b")
+    placed = (different.join(connected(linked), "node", "left")
+              .select("node", "size", F.coalesce("root", "node").alias("root")).checkpoint())
+    groups = placed.join(similar_roots(first, placed), "root", "left").withColumn("group", F.coalesce("group", "root"))
 
-    groups = (different.join(connected(first), "node", "left")
-              .select("node", "size", F.coalesce("root", "node").alias("group")).checkpoint())
-    about = groups.groupBy("group").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
+    rare = sets.rare_tokens().checkpoint()
     must = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
-    rare = sets.rare_tokens().join(groups, "node").checkpoint()
     # Shingles that no other set has count against every link.  Of two linked sets
     # at least one has no more of them than half of what the similarity allows, so
     # two groups without any such "light" set stay closed.
     own = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * percent / 100) + SHARED) - F.col("n")
-    light = (rare.groupBy("node", "size", "group").agg(F.count("*").alias("n")).withColumn("own", own)
-             .groupBy("group").agg(F.max(F.col("own") * 2 * percent <= (F.col("size") - F.col("own")) * (100 - percent)).alias("light")))
-    matrix = rare.groupBy("token", "group").agg(F.min(must).alias("must")).join(light, "group").checkpoint()
+    able = (groups.join(rare.groupBy("node").agg(F.count("*").alias("n")), "node").withColumn("must", must).where("n >= must")
+            .withColumn("own", own)
+            .select("node", "size", "root", "group", "must",
+                    (F.col("own") * 2 * percent <= (F.col("size") - F.col("own")) * (100 - percent)).alias("light")).checkpoint())
+    about = (able.groupBy("group", "root").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"),
+                                               F.max("light").alias("light"))
+             .groupBy("group").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"),
+                                   F.max("light").alias("light"), F.count("*").alias("roots"), F.max(F.struct("n", "root")).alias("main"))
+             .withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int")).checkpoint())
+    matrix = (rare.join(able, "node").groupBy("token", "group").agg(F.min("must").alias("must"))
+              .join(about.select("group", "light"), "group").checkpoint())
     other = matrix.select("token", F.col("group").alias("other"), F.col("must").alias("o_must"), F.col("light").alias("o_light"))
+    facts = about.select("group", "n", "least", "most", "parts")
     pairs = (matrix.where("light").join(other, "token").where("group < other or (group <> other and not o_light)").groupBy("group", "other")
              .agg(F.count("*").alias("shared"), F.min(F.least("must", "o_must")).alias("needed")).where("shared >= needed")
-             .join(about, "group").join(about.select(*(F.col(c).alias(n) for c, n in zip(about.columns, ("other", "o_n", "o_least", "o_most")))), "other")
+             .select("group", "other").join(facts, "group")
+             .join(facts.select(*(F.col(c).alias(n) for c, n in zip(facts.columns, ("other", "o_n", "o_least", "o_most", "o_parts")))), "other")
              .where((F.col("most") * 100 >= F.col("o_least") * percent)
                     & (F.col("o_most") * 100 >= F.col("least") * percent))
-             .select(F.when(F.col("n") >= F.col("o_n"), F.col("group")).otherwise(F.col("other")).alias("block"),
-                     F.when(F.col("n") >= F.col("o_n"), F.col("other")).otherwise(F.col("group")).alias("asking"),
-                     F.when(F.col("n") >= F.col("o_n"), F.col("least")).otherwise(F.col("o_least")).alias("least"),
-                     F.when(F.col("n") >= F.col("o_n"), F.col("most")).otherwise(F.col("o_most")).alias("most"),
-                     F.ceil(F.greatest("n", "o_n") / BLOCK).cast("int").alias("parts")).checkpoint())
-    opened = pairs.select("block", "parts").distinct()
+             .withColumn("to", F.when(F.col("n") >= F.col("o_n"), F.struct(F.col("group").alias("block"), "least", "most", "parts"))
+                         .otherwise(F.struct(F.col("other").alias("block"), F.col("o_least").alias("least"),
+                                             F.col("o_most").alias("most"), F.col("o_parts").alias("parts"))))
+             .select("to.*", F.when(F.col("n") >= F.col("o_n"), F.col("other")).otherwise(F.col("group")).alias("asking")).checkpoint())
+    within = about.where("light and roots > 1").select(F.col("group").alias("block"), "parts", F.col("main.root").alias("main"))
+    asking = (pairs.join(able, F.col("asking") == F.col("group")).where(sizes_allow(percent, "size", "least", "most"))
+              .select("block", "parts", "node", "root")
+              .unionByName(within.join(able, F.col("block") == F.col("group")).where("root <> main").select("block", "parts", "node", "root")))
+    opened = pairs.select("block", "parts").unionByName(within.select("block", "parts")).distinct()
     second = sets.links(
-        pairs.join(groups, F.col("asking") == F.col("group")).where(sizes_allow(percent, "size", "least", "most"))
-        .select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(1).alias("asks"), "node")
-        .unionByName(opened.join(groups, F.col("block") == F.col("group"))
-                     .select("block", F.pmod("node", "parts").cast("int").alias("part"), F.lit(0).alias("asks"), "node")))
+        asking.select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(1).alias("asks"), "node", "root")
+        .unionByName(opened.join(able, F.col("block") == F.col("group"))
+                     .select("block", F.pmod("node", "parts").cast("int").alias("part"), F.lit(0).alias("asks"), "node", "root")),
+        percent)
 
-    components = connected(first.unionByName(second))
+    components = connected(linked.unionByName(second.select("a", "b")))
     member = (nodes.where("size > 0 and id is not null").join(components, "node", "left")
               .select("id", "size", F.coalesce("root", "node").alias("root")))
     smallest = member.groupBy("root").agg(F.min("id").alias("component_id"))
