@@ -238,7 +238,7 @@ class _Sets:
         words = placed.select(place.alias("bit")).distinct().groupBy(F.shiftright("bit", 16).alias("word")).agg(
             F.collect_list((F.col("bit") % 65536).cast("int")).alias("bits"))
         bits = np.zeros(FILTER_BITS // 8, np.uint8)
-        for row in words.toLocalIterator():  # FILTER_BITS / 65536 rows at most
+        for row in words.coalesce(8).toLocalIterator():  # FILTER_BITS / 65536 rows at most, a job per partition
             part = np.zeros(65536, bool)
             part[row["bits"]] = True
             bits[row["word"] * 8192:(row["word"] + 1) * 8192] = np.packbits(part, bitorder="little")
