@@ -2,8 +2,8 @@
 
 Each reader returns plain DataFrames.  Readers that validate return a
 :class:`Checked` pair: the accepted rows and the refused rows (with a
-reason), computed from one scan, so a job can write both without reading
-the input twice.
+reason).  They are two DataFrames over the same input, so a job that writes
+both reads it twice.
 """
 
 from __future__ import annotations

@@ -42,8 +42,7 @@ def _finish(parsed: DataFrame, ok: Column, cols: list[str], on_error: str,
     if on_error == "fail":
         guarded = parsed.select(*[
             F.when(~ok, F.raise_error(F.concat(F.lit(f"bad {what} line: "), F.col("value"))))
-            .otherwise(F.col(c)).alias(c) if i == 0 else F.col(c)
-            for i, c in enumerate(cols)])
+            .otherwise(F.col(c)).alias(c) for c in cols])
         return Checked(guarded, parsed.limit(0).select("value"))
     return Checked(parsed.where(ok).select(*cols), parsed.where(~ok).select("value"))
 

@@ -65,6 +65,14 @@ def test_ratings_csv(spark, sf0001):
         (r.userId, r.movieId, round(r.rating, 6)) for r in ratings)
 
 
+@pytest.mark.parametrize("column", ["userId", "movieId", "rating"])
+def test_bad_line_fails_whichever_column_is_selected(spark, column):
+    # Made-up rating lines; the second has no valid movie id.
+    path = _write(["1,2,3.5", "1,x,4.0"])
+    with pytest.raises(Exception, match="bad rating line"):
+        T.read_ratings_csv(spark, path).accepted.select(column).collect()
+
+
 def test_vectors_empty_fields(spark):
     # Made-up vector lines for the test.
     path = _write(["1, 2,,3", "1,2,3,"])
