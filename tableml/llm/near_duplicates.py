@@ -341,24 +341,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
 
     rare = sets.rare_tokens().checkpoint()
     must = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
-    # Shingles that no other set has count against every link.  Of two linked sets
-    # at least one has no more of them than half of what the similarity allows, so
-    # two groups without any such "light" set stay closed.
-    own = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * percent / 100) + SHARED) - F.col("n")
     able = (groups.join(rare.groupBy("node").agg(F.count("*").alias("n")), "node").withColumn("must", must).where("n >= must")
-            .withColumn("own", own)
-            .select("node", "size", "root", "group", "must",
-                    (F.col("own") * 2 * percent <= (F.col("size") - F.col("own")) * (100 - percent)).alias("light")).checkpoint())
-    about = (able.groupBy("group", "root").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"),
-                                               F.max("light").alias("light"))
+            .select("node", "size", "root", "group", "must").checkpoint())
+    about = (able.groupBy("group", "root").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
              .groupBy("group").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"),
-                                   F.max("light").alias("light"), F.count("*").alias("roots"), F.max(F.struct("n", "root")).alias("main"))
+                                   F.count("*").alias("roots"), F.max(F.struct("n", "root")).alias("main"))
              .withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int")).checkpoint())
-    matrix = (rare.join(able, "node").groupBy("token", "group").agg(F.min("must").alias("must"))
-              .join(about.select("group", "light"), "group").checkpoint())
-    other = matrix.select("token", F.col("group").alias("other"), F.col("must").alias("o_must"), F.col("light").alias("o_light"))
+    matrix = rare.join(able, "node").groupBy("token", "group").agg(F.min("must").alias("must")).checkpoint()
+    other = matrix.select("token", F.col("group").alias("other"), F.col("must").alias("o_must"))
     facts = about.select("group", "n", "least", "most", "parts")
-    pairs = (matrix.where("light").join(other, "token").where("group < other or (group <> other and not o_light)").groupBy("group", "other")
+    pairs = (matrix.join(other, "token").where("group < other").groupBy("group", "other")
              .agg(F.count("*").alias("shared"), F.min(F.least("must", "o_must")).alias("needed")).where("shared >= needed")
              .select("group", "other").join(facts, "group")
              .join(facts.select(*(F.col(c).alias(n) for c, n in zip(facts.columns, ("other", "o_n", "o_least", "o_most", "o_parts")))), "other")
@@ -368,7 +360,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
                          .otherwise(F.struct(F.col("other").alias("block"), F.col("o_least").alias("least"),
                                              F.col("o_most").alias("most"), F.col("o_parts").alias("parts"))))
              .select("to.*", F.when(F.col("n") >= F.col("o_n"), F.col("other")).otherwise(F.col("group")).alias("asking")).checkpoint())
-    within = about.where("light and roots > 1").select(F.col("group").alias("block"), "parts", F.col("main.root").alias("main"))
+    within = about.where("roots > 1").select(F.col("group").alias("block"), "parts", F.col("main.root").alias("main"))
     asking = (pairs.join(able, F.col("asking") == F.col("group")).where(sizes_allow(percent, "size", "least", "most"))
               .select("block", "parts", "node", "root")
               .unionByName(within.join(able, F.col("block") == F.col("group")).where("root <> main").select("block", "parts", "node", "root")))

@@ -50,6 +50,22 @@ def test_edited_copies(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, shingle, percent)
 
 
+def test_appended_copies_of_text_that_others_quote(spark):
+    # Made-up words. Each text's words are in other documents too, so it meets those first, not its longer copy.
+    texts = []
+    for family in range(20):
+        def words(kind, n):
+            return [f"{kind}{family}n{i}" for i in range(n)]
+        text = words("text", 250)
+        texts += [text, text + words("appended", 30)]
+        for start in range(0, 101, 25):
+            also = words(f"also{start}n", 40)
+            texts += [text[start:start + 150] + also, also + words(f"rest{start}n", 200)]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 1, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, 1, 85)
+
+
 def test_rows_without_id_repeated_rows_and_empty_table(spark):
     text = "one two three four five six"
     df = spark.createDataFrame([(None, text), (4, text), (4, text), (3, text)], "doc_id long, text string")
