@@ -1,11 +1,12 @@
 """Licence notices in documents, found with DataFrame functions alone.
 
 Licence phrases are counted wherever their words stand together.  Beyond
-them, an index of licence notices finds notices that were reworded or name a
-licence in another way: the words of each notice that are rarest in the corpus
-are looked up in a document, and where several stand as far apart as in the
-notice, the document carries it, provided that it also has the notice's key
-phrase.
+them, an index of licence notices finds notices that were reworded, shortened or
+name a licence in another way: all words of a notice that a document holds are
+looked up, and where enough stand as far apart as in the notice, the document
+carries it, provided that it also has the notice's key phrase.  Two words are
+enough if they are among the notice's rarest in the corpus; of others it takes
+three, not all from the key phrase.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ NOTICES = [
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("unlicense", "public domain", "this is free and unencumbered software released into the public domain"),
 ]
-RARE_WORDS = 3  # looked up for each notice
-ALIGNED = 2  # of them that must stand in place
+RARE_WORDS = 3  # of each notice that count as its rarest
+ALIGNED_RARE = 2  # of them that are enough in place
+ALIGNED = 3  # words of any kind that are enough in place
 
 _BETWEEN = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 ADDED = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
@@ -55,16 +57,24 @@ def _any_of(phrases: list[str]) -> str:
 
 
 def _notices(spark: SparkSession) -> DataFrame:
-    """``notice, label, key, place, word``: every word of every notice."""
-    rows = F.array(*(F.struct(F.lit(i).alias("notice"), F.lit(label).alias("label"), F.lit(key).alias("key"),
-                              F.lit(text).alias("text")) for i, (label, key, text) in enumerate(NOTICES)))
-    return (spark.range(1).select(F.inline(rows))
-            .select("notice", "label", "key", F.posexplode(F.split("text", " ")).alias("place", "word")))
-
-
-def rare_words(words: DataFrame) -> DataFrame:
-    """The index: of each notice the words that the fewest documents hold, with
-    their places and inverse document frequencies.  ``words`` has ``spaced``."""
+    """``notice, label, place, word, in_key``: every word of every notice, and
+    whether it belongs to the key phrase."""
+    rows = []
+    for i, (label, key, text) in enumerate(NOTICES):
+        start = f" {text} ".index(f" {key} ")
+        first = text[:start].count(" ")
+        rows.append(F.struct(F.lit(i).alias("notice"), F.lit(label).alias("label"), F.lit(text).alias("text"),
+                             F.lit(first).alias("first"), F.lit(first + key.count(" ")).alias("last")))
+    return (spark.range(1).select(F.inline(F.array(*rows)))
+            .select("notice", "label", "first", "last", F.posexplode(F.split("text", " ")).alias("place", "word"))
+            .select("notice", "label", "place", "word", F.col("place").between(F.col("first"), F.col("last")).alias("in_key")))
+
+
+def notice_index(words: DataFrame) -> DataFrame:
+    """The words of all notices with their places, as bits too, and their shares of
+    the notice by inverse document frequency.  ``rare`` and ``beyond`` are the
+    bits of the rarest words and of those outside the key phrase, else 0.
+    ``words`` has ``spaced``."""
     notices = _notices(words.sparkSession)
     known = sorted({w for _, _, text in NOTICES for w in text.split()})
     held = F.array_intersect(F.split(F.lower("spaced"), " "), F.array(*map(F.lit, known)))
@@ -72,21 +82,22 @@ def rare_words(words: DataFrame) -> DataFrame:
               .groupBy("word").agg(F.count("*").alias("n")))
     total = counts.where("word = ''").select(F.col("n").alias("n_all"))
     order = Window.partitionBy("notice").orderBy("n", "word", "place")
-    # At most RARE_WORDS rows for each notice.
     return (notices.join(F.broadcast(counts), "word").withColumn("rarity", F.row_number().over(order))
-            .where(F.col("rarity") <= RARE_WORDS).join(F.broadcast(total))
+            .join(F.broadcast(total))
             .withColumn("idf", F.log((F.col("n_all") + 1) / (F.col("n") + 0.5)))
             .withColumn("share", F.col("idf") / F.sum("idf").over(Window.partitionBy("notice")))
-            .select("notice", "label", "key", "place", "word", "share"))
+            .withColumn("bit", F.expr("shiftleft(1L, place)"))
+            .select("notice", "label", "place", "word", "share", "bit",
+                    F.when(F.col("rarity") <= RARE_WORDS, F.col("bit")).otherwise(0).alias("rare"),
+                    F.when(F.col("in_key"), 0).otherwise(F.col("bit")).alias("beyond")))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` plus, for each text: ``n_words``; ``n_base``, the places of licence
     phrases; ``first_word`` and ``last_word``, the first and last of them (words
     from 0, else null); ``base_labels`` of these phrases; ``labels``, also those
-    of notices found by their rare words; and ``score``, 1 with a phrase, else
-    the share of the best notice's rare words, weighted by rarity, that stand in
-    place.
+    of notices found by their words; and ``score``, 1 with a phrase, else the
+    share of the best notice's words, weighted by rarity, that stand in place.
 
     Null and empty texts have no words.  Rows that share an id share the labels
     of their notices; rows without an id have those of phrases only.  Columns
@@ -95,15 +106,18 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     docs = without(docs, ADDED)
     words = docs.select(F.col(id_col).alias("_id"), spaced(F.col(text_col)).alias("spaced"))
     keys = "|".join(sorted({key for _, key, _ in NOTICES}))
-    index = F.broadcast(rare_words(words))
+    index = F.broadcast(notice_index(words))
+    named = F.array_compact(F.array(*(F.when(F.contains("spaced", F.lit(f" {key} ")), F.lit(i)) for i, (_, key, _) in enumerate(NOTICES))))
+    in_place = {c: F.bit_count(F.bit_or(c)) for c in ("bit", "rare", "beyond")}
     notices = (words.where(F.col("_id").isNotNull() & F.col("spaced").rlike(f"(?i) (?:{keys}) "))
                .select("_id", F.lower("spaced").alias("spaced"))
-               .select("_id", "spaced", F.posexplode(F.split(F.substring("spaced", 2, 2**31 - 1), " ")).alias("at", "word"))
+               .select("_id", "spaced", named.alias("named"))  # once a text, not once a word
+               .select("_id", "named", F.posexplode(F.split(F.substring("spaced", 2, 2**31 - 1), " ")).alias("at", "word"))
                .join(index, "word")
-               .where(F.contains("spaced", F.concat(F.lit(" "), "key", F.lit(" "))))
+               .where(F.array_contains("named", F.col("notice")))
                .groupBy("_id", "notice", "label", (F.col("at") - F.col("place")).alias("offset"))
-               .agg(F.count("*").alias("n"), F.sum("share").alias("share"))
-               .where(F.col("n") >= ALIGNED)
+               .agg(*(n.alias(c) for c, n in in_place.items()), F.sum("share").alias("share"))
+               .where((F.col("rare") >= ALIGNED_RARE) | ((F.col("bit") >= ALIGNED) & (F.col("beyond") > 0)))
                .groupBy("_id").agg(F.collect_set("label").alias("_labels"), F.max("share").alias("_share")))
 
     parts = F.split("_spaced", _any_of(list(PHRASES)))
