@@ -132,6 +132,28 @@ def similar_roots(compared: DataFrame, placed: DataFrame) -> DataFrame:
             .groupBy("root").agg(F.max(F.struct("n", "host")).alias("best")).select("root", F.col("best.host").alias("group")))
 
 
+def node_filter(nodes: DataFrame) -> np.ndarray:
+    """Bits of a fixed-size filter for the column ``node``.  Tasks pack them, so
+    only words of 8 KB are fetched, however many nodes there are."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = {}
+        for batch in batches:
+            word, bit = (c.to_numpy() for c in batch.columns)
+            for w in np.unique(word).tolist():
+                words.setdefault(w, np.zeros(65536, bool))[bit[word == w]] = True
+        for w, held in words.items():
+            yield pa.RecordBatch.from_pydict({"word": pa.array([w], pa.int32()),
+                                              "bits": [np.packbits(held, bitorder="little").tobytes()]})
+
+    place = F.pmod("node", F.lit(FILTER_BITS))
+    words = (nodes.select(F.shiftright(place, 16).cast("int").alias("word"), (place % 65536).cast("int").alias("bit"))
+             .distinct().repartition("word").mapInArrow(pack, "word int, bits binary"))
+    bits = np.zeros((FILTER_BITS >> 16, 8192), np.uint8)
+    for row in words.collect():  # FILTER_BITS / 65536 rows at most
+        bits[row["word"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
 class _Sets:
     """Shingle sets of a table's texts, made anew from the texts when needed."""
 
@@ -234,14 +256,7 @@ class _Sets:
         are linked by then, one is enough.
         """
         wanted_percent, spark = self.percent, self.docs.sparkSession
-        place = F.pmod("node", F.lit(FILTER_BITS))
-        words = placed.select(place.alias("bit")).distinct().groupBy(F.shiftright("bit", 16).alias("word")).agg(
-            F.collect_list((F.col("bit") % 65536).cast("int")).alias("bits"))
-        bits = np.zeros(FILTER_BITS // 8, np.uint8)
-        for row in words.coalesce(8).toLocalIterator():  # FILTER_BITS / 65536 rows at most, a job per partition
-            part = np.zeros(65536, bool)
-            part[row["bits"]] = True
-            bits[row["word"] * 8192:(row["word"] + 1) * 8192] = np.packbits(part, bitorder="little")
+        bits = node_filter(placed)
         wanted = spark.sparkContext.broadcast(bits)
 
         def rows(_, sets):

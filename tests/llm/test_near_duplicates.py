@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from tableml.llm.near_duplicates import connected, document_components, near_duplicate_groups
+from tableml.llm.near_duplicates import FILTER_BITS, connected, document_components, near_duplicate_groups, node_filter
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -74,6 +75,12 @@ def test_rows_without_id_repeated_rows_and_empty_table(spark):
     assert near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_node_filter(spark):
+    nodes = [0, 7, 7, 65536, FILTER_BITS + 9, -1, -(2**63), 2**63 - 1, *range(10**12, 10**12 + 5000)]
+    bits = node_filter(spark.createDataFrame([(n,) for n in nodes], "node long"))
+    assert np.flatnonzero(np.unpackbits(bits, bitorder="little")).tolist() == sorted({n % FILTER_BITS for n in nodes})
+
+
 def test_connected(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (70, 60), (80, 70)]
     random.Random(1).shuffle(chain)
