@@ -29,6 +29,13 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def new_names(df: DataFrame, n: int) -> list[str]:
+    """``n`` names for working columns that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    free = (f"_{k}" for k in range(len(taken) + n))
+    return [name for name in free if name not in taken][:n]
+
+
 def extended(schema: StructType, ddl: str) -> StructType:
     """``schema`` followed by the fields of ``ddl``."""
     return StructType(schema.fields + StructType.fromDDL(ddl).fields)
