@@ -47,6 +47,7 @@ BATCH = 16
 MISS = 1e-6  # chance of giving up a similar pair after a batch
 BLOCK = 1024  # sets in one part of a bucket or group
 BLOCK_TOKENS = 1 << 22  # and their shingles, about
+LEADER_PARTS = 64  # that the sets asking one leader are dealt to
 SLICE_ROWS = 500
 
 FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)).tolist()
@@ -124,45 +125,44 @@ def full_sets(texts: DataFrame, shingle: int, nodes: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "node long, data binary").dropDuplicates(["node"])
 
 
-def ask_blocks(placed: DataFrame, data: DataFrame, table: Callable, find: Callable) -> DataFrame:
-    """``root, other``: roots that asking sets found in their block.
+def ask_blocks(rows: DataFrame, data: DataFrame, table: Callable, find: Callable) -> DataFrame:
+    """``node, root, found``: what asking sets found in their block.
 
-    ``placed`` has ``block`` and ``part``, which name a block, ``node``, its
-    ``root``, and ``asks``: 0 for the sets that make up the block and 1 for those
-    compared with it.  ``table`` builds what a block is searched by and ``find``
-    searches it for one set.
+    ``rows`` has ``block``; ``asks``, 0 for the sets that make up the block and 1
+    for those compared with it; ``node``; its ``root``; and its ``home``.
+    ``table`` builds what a block is searched by, from all of these sets' ``data``,
+    and ``find`` searches it for one set.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, members, built = None, [], None
         for batch in batches:
-            found = []
-            for block, part, asks, node, root, held in zip(*(c.to_pylist() for c in batch.columns)):
-                if (block, part) != at:
-                    at, members, built = (block, part), [], None
+            out = []
+            for block, asks, node, root, home, held in zip(*(c.to_pylist() for c in batch.columns)):
+                if block != at:
+                    at, members, built = block, [], None
                 if not asks:
-                    members.append((root, held))
+                    members.append((root, home, held))
                 elif members or built:
                     if built is None:
-                        built, members = table(members), []
-                    found += [(node, root, other) for other in find(built, root, held)]
-            if found:
-                yield pa.RecordBatch.from_pydict(dict(zip(("node", "root", "other"), map(list, zip(*found)))))
+                        built, members = table(*zip(*members)), []
+                    out += [(node, root, found) for found in find(built, root, held)]
+            if out:
+                yield pa.RecordBatch.from_pydict(dict(zip(("node", "root", "found"), map(list, zip(*out)))))
 
-    return (placed.join(data, "node").select("block", "part", "asks", "node", "root", "data")
-            .repartition("block", "part").sortWithinPartitions("block", "part", "asks")
-            .mapInArrow(run, "node long, root long, other long"))
+    return (rows.join(data, "node").select("block", "asks", "node", "root", "home", "data")
+            .repartition("block").sortWithinPartitions("block", "asks").mapInArrow(run, "node long, root long, found long"))
 
 
-def likely(placed: DataFrame, short: DataFrame, percent: int, miss: float) -> DataFrame:
-    """``node, root, other``: groups that may hold a set similar to ``node``."""
+def likely(rows: DataFrame, short: DataFrame, percent: int, miss: float, every: bool) -> DataFrame:
+    """``node, root, home``: homes of sets of other groups that may be similar to
+    ``node``: ``every`` one, or that of the set that matches best."""
     least = least_matches(percent, miss)
 
-    def table(members):
-        return (np.array([root for root, _ in members]),
-                np.frombuffer(b"".join(held for _, held in members), np.uint8).reshape(-1, HASHES))
+    def table(roots, homes, held):
+        return np.array(roots), np.array(homes), np.frombuffer(b"".join(held), np.uint8).reshape(-1, HASHES)
 
     def find(built, root, held):
-        roots, matrix = built
+        roots, homes, matrix = built
         own = np.frombuffer(held, np.uint8)
         live, matches = np.flatnonzero(roots != root), 0
         for k, m in enumerate(least):
@@ -172,54 +172,60 @@ def likely(placed: DataFrame, short: DataFrame, percent: int, miss: float) -> Da
             live, matches = live[keep], matches[keep]
             if not len(live):
                 return []
-        return np.unique(roots[live]).tolist()
+        return np.unique(homes[live]).tolist() if every else [int(homes[live[matches.argmax()]])]
 
-    return ask_blocks(placed, short, table, find).distinct()
+    return ask_blocks(rows, short, table, find).withColumnRenamed("found", "home").distinct().checkpoint()
 
 
 def confirmed(asked: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: groups that hold similar sets, where ``asked`` (``node, root,
-    other``) names a set and a group to compare it with."""
-    def table(members):
-        tokens = [unpacked(held) for _, held in members]
+    """``a, b``: groups with similar sets, where ``asked`` names sets and the homes to compare them with."""
+    def table(roots, _, held):
+        tokens = [unpacked(h) for h in held]
         sizes = np.array([len(t) for t in tokens])
         flat = np.concatenate(tokens)
         order = np.argsort(flat, kind="stable")
-        return members[0][0], flat[order], np.repeat(np.arange(len(sizes)), sizes)[order], sizes
+        return np.array(roots), flat[order], np.repeat(np.arange(len(sizes)), sizes)[order], sizes
 
     def find(built, root, held):
-        other, flat, owner, sizes = built
+        roots, flat, owner, sizes = built
         tokens = unpacked(held)
         lo, hi = np.searchsorted(flat, tokens, "left"), np.searchsorted(flat, tokens, "right")
         n = hi - lo
         inside = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
         both = np.bincount(owner[inside], minlength=len(sizes))
-        return [other] if similar(sizes, len(tokens), both, percent).any() else []
-
-    parts = (placed.join(asked.select(F.col("other").alias("root")).distinct(), "root").groupBy("root")
-             .agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_TOKENS)).cast("int").alias("parts")))
-    blocks = placed.join(parts, "root").select(
-        F.col("root").alias("block"), F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"),
-        F.lit(0).alias("asks"), "node", "root")
-    asks = asked.join(parts.withColumnRenamed("root", "other"), "other").select(
-        F.col("other").alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.lit(1).alias("asks"), "node", "root")
-    return ask_blocks(blocks.unionByName(asks), sets, table, find).select(F.col("root").alias("a"), F.col("other").alias("b")).distinct()
-
-
-def outside_main_group(members: DataFrame, whole: bool) -> DataFrame:
-    """Blocks for buckets that hold several groups: the sets outside each one's
-    main group ask one part of the bucket, or the ``whole`` of it."""
-    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    main = (groups.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"))
-            .where("groups > 1").select("bucket", F.col("main.root").alias("main"), F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    placed = members.join(main, "bucket")
+        reached = np.unique(roots[similar(sizes, len(tokens), both, percent) & (roots != root)])
+        roots[np.isin(roots, reached)] = root  # one group from now on
+        return reached.tolist()
+
+    blocks = placed.join(asked.select("home").distinct(), "home").select(F.col("home").alias("block"), F.lit(0).alias("asks"), "node", "root", "home")
+    asks = asked.select(F.col("home").alias("block"), F.lit(1).alias("asks"), "node", "root", "home")
+    return ask_blocks(blocks.unionByName(asks), sets, table, find).select(F.col("root").alias("a"), F.col("found").alias("b")).distinct()
+
+
+def outside_main_group(members: DataFrame, placed: DataFrame, whole: bool) -> tuple[DataFrame, DataFrame]:
+    """Blocks for buckets that hold several groups, and ``placed`` with a home for
+    each of their sets.
+
+    The sets outside a bucket's main group ask one part of the main group, or the
+    ``whole`` bucket.  Groups have their homes together with the largest one that
+    they share a bucket with, so a set that may be similar to many asks few homes.
+    """
+    members = members.select("bucket", "node").join(placed, "node").checkpoint()
+    main = (members.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
+            .agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")).where("groups > 1")
+            .select("bucket", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
+    members = members.join(main, "bucket")
+    host = placed.join(members.groupBy("root").agg(F.max("main").alias("host")), "root").select("node", "size", "root", F.col("host.root").alias("host"))
+    parts = host.groupBy("host").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_TOKENS)).alias("homes"))
+    homes = (host.join(parts, "host").select("node", "root", F.xxhash64("host", F.pmod(F.xxhash64("node"), "homes")).alias("home"))
+             .checkpoint())
+
+    outside = F.col("root") != F.col("main.root")
     part = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    last = F.col("parts") - 1 if whole else F.lit(0)
-    held = placed.select(F.col("bucket").alias("block"), part.alias("part"), F.lit(0).alias("asks"), "node", "root")
-    asks = placed.where("root <> main").select(
-        F.col("bucket").alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("part"), F.lit(1).alias("asks"), "node", "root")
-    return (held if whole else held.where("part = 0")).unionByName(asks)
+    held = members.withColumn("part", part).where(F.lit(True) if whole else ~outside & (F.col("part") == 0))
+    asks = members.where(outside).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1 if whole else F.lit(0))))
+    blocks = held.withColumn("asks", F.lit(0)).unionByName(asks.withColumn("asks", F.lit(1)))
+    return blocks.select(F.xxhash64("bucket", "part").alias("block"), "asks", "node").join(homes, "node"), homes
 
 
 def minhash_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, miss: float = MISS,
@@ -250,18 +256,18 @@ def minhash_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     # The set that meets most others is most likely what its copies were made from.
     leaders = members.join(placed.select("node", "met"), "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("first"))
     asked = (members.join(leaders, "bucket").select(F.col("first.node").alias("leader"), "node").where("node <> leader").distinct()
-             .withColumn("part", F.pmod(F.xxhash64("node"), F.lit(64)).cast("int")))
-    stars = (asked.select(F.col("leader").alias("block"), "part", F.lit(1).alias("asks"), "node", F.col("node").alias("root"))
-             .unionByName(asked.select(F.col("leader").alias("block"), "part", F.lit(0).alias("asks"),
-                                       F.col("leader").alias("node"), F.col("leader").alias("root")).distinct()))
-    single = placed.select("node", "size", F.col("node").alias("root"))
-    links = confirmed(likely(stars, short, percent, miss).checkpoint(), single, sets, percent).checkpoint()
+             .withColumn("block", F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.lit(LEADER_PARTS)))))
+    stars = (asked.select("block", F.lit(1).alias("asks"), "node")
+             .unionByName(asked.select("block", F.lit(0).alias("asks"), F.col("leader").alias("node")).distinct())
+             .withColumns({"root": F.col("node"), "home": F.col("node")}))
+    alone = placed.select("node", F.col("node").alias("root"), F.col("node").alias("home"))
+    links = confirmed(likely(stars, short, percent, miss, True), alone, sets, percent).checkpoint()
 
     for whole in (False, True):
-        roots = connected(links)
-        grouped = placed.join(roots, "node", "left").select("node", "size", F.coalesce("root", "node").alias("root")).checkpoint()
-        blocks = outside_main_group(members.select("bucket", "node").join(grouped.select("node", "root"), "node"), whole)
-        more = confirmed(likely(blocks, short, percent, miss).checkpoint(), grouped, sets, percent)
+        grouped = (placed.join(connected(links), "node", "left").select("node", "size", F.coalesce("root", "node").alias("root"))
+                   .checkpoint())
+        blocks, homes = outside_main_group(members, grouped, whole)
+        more = confirmed(likely(blocks, short, percent, miss, whole), homes, sets, percent)
         links = links.unionByName(more).checkpoint()
 
     member = (signed.where("size > 0 and id is not null").join(connected(links), "node", "left")

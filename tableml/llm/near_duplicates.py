@@ -97,28 +97,41 @@ def similar(a: int, b: int, both: np.ndarray | int, percent: int):
     return 100 * both >= percent * (a + b - both)
 
 
+def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``a, b, moved``: each node of a task's edges below the smallest one that
+    they lead to, and whether that is new."""
+    held = [np.stack([c.to_numpy() for c in batch.columns[:2]]) for batch in batches]
+    if not held:
+        return
+    names, ends = np.unique(np.concatenate(held, axis=1), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root, before = np.arange(len(names)), None
+    while before is None or (root != before).any():
+        before, low = root.copy(), np.minimum(root[a], root[b])
+        for node in (a, b, before[a], before[b]):
+            np.minimum.at(root, node, low)
+        root = root[root]
+    node = np.flatnonzero(root != np.arange(len(names)))
+    moved = ~np.isin(node * len(names) + root[node], a * len(names) + b)
+    for lo in range(0, len(node), 1 << 16):
+        part = slice(lo, lo + (1 << 16))
+        yield pa.RecordBatch.from_pydict({"a": names[node[part]], "b": names[root[node[part]]], "moved": moved[part]})
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``node, root``: the smallest node that the edges ``a, b`` lead to, for every
-    node with an edge.  Each round hangs nodes and their neighbours below the
-    smallest neighbour, so long chains shrink fast; results are kept by
-    ``checkpoint``."""
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
-    before = None
+    node with an edge.  Each round unites what a task's edges connect, and then
+    takes every node to where the one above it has moved.  Edges are dealt by their
+    larger node, which has few of them, and results are kept by ``checkpoint``."""
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        # Every larger neighbour, and the node itself, moves below the smallest.
-        moved = (edges.join(least.withColumnRenamed("a", "b"), "b").select("a", F.col("root").alias("b"))
-                 .unionByName(least.select("a", F.col("root").alias("b"))))
-        up = moved.groupBy("a").agg(F.min("b").alias("root"))
-        edges = (moved.join(up, "a").select(F.explode(F.array(F.struct("a", F.col("root").alias("b")),
-                                                              F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
-                 .select("e.*").where("a <> b").distinct().checkpoint())
-        state = edges.agg(F.count("*"), F.count_distinct("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before and state[0] == state[1]:
+        stars = edges.repartition("a").mapInArrow(united, "a long, b long, moved boolean")
+        above = stars.groupBy("a").agg(F.min("b").alias("above")).withColumnRenamed("a", "b")
+        edges = stars.join(above, "b", "left").select(
+            "a", F.coalesce("above", "b").alias("b"), (F.col("moved") | F.col("above").isNotNull()).alias("moved")).checkpoint()
+        if not edges.where("moved").take(1):
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
                     .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()))
-        before = state
 
 
 def similar_roots(compared: DataFrame, placed: DataFrame) -> DataFrame:
