@@ -19,8 +19,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableml.models import classify, cluster, recommend
-from tableml.plans import catalog
+from tableml.models import anomalies, backtest, classify, cluster, recommend
+from tableml.plans import catalog, ingest, similar
 from tableml.session import build_session
 from tableml.sources.folders import write_version
 from tableml.sources.tables import read_posts, read_ratings
@@ -107,6 +107,23 @@ def als_explicit_implicit(spark: SparkSession, tables: str) -> dict[str, DataFra
             "explicit": recommend.als_explicit_implicit_job(spark, tables, implicit=False)}
 
 
+def training_sources(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    return {"report": ingest.training_sources_ingest(spark, tables)}
+
+
+def similar_movies(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    return {"lists": similar.similar_movies_table(spark, tables)}
+
+
+def recommendation_backtest(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    return {"report": backtest.recommendation_backtest(spark, tables)}
+
+
+def connection_anomalies(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    run = anomalies.connection_anomalies(spark, tables)
+    return {"report": run.report, "flagged": run.flagged}
+
+
 JOBS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "movie_catalog": movie_catalog,
     "ratings_ingest": ratings_ingest,
@@ -122,6 +139,10 @@ JOBS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "als_holdout": als_holdout,
     "als_tuning": als_tuning,
     "als_explicit_implicit": als_explicit_implicit,
+    "training_sources": training_sources,
+    "similar_movies": similar_movies,
+    "recommendation_backtest": recommendation_backtest,
+    "connection_anomalies": connection_anomalies,
 }
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableml.models.store import kept_name, latest_model_path, save_model
 from tableml.models.sweep import DEFAULT_PARALLELISM, sweep
 from tableml.operators.centers import assign_to_centers, cost_at_centers
 from tableml.operators.partitioning import spread
@@ -30,14 +30,24 @@ SEED = 42
 INIT_MODES = {"parallel": "k-means||", "random": "random"}
 
 
+def whole(points: DataFrame) -> DataFrame:
+    """``points`` with ``features`` typed as an array without nulls, the form in
+    which k-means takes arrays.  Readers let no null through."""
+    return points.withColumn("features", F.transform("features", lambda x: F.coalesce(x, F.lit(float("nan")))))
+
+
 def fit_kmeans(points: DataFrame, k: int, iterations: int, init: str = "parallel",
                seed: int = SEED) -> KMeansModel:
-    """Euclidean k-means on an array column ``features`` (unscaled)."""
+    """Euclidean k-means on an array column ``features`` (unscaled) as made by
+    ``whole``.
+
+    ``points`` go in as they are, for Spark keeps a second copy of an input that is
+    not persisted itself.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors = points.select(array_to_vector("features").alias("features"))
     return KMeans(k=k, maxIter=iterations, initMode=INIT_MODES[init], seed=seed,
-                  featuresCol="features", predictionCol="cluster").fit(vectors)
+                  featuresCol="features", predictionCol="cluster").fit(points)
 
 
 def centers_of(model: KMeansModel) -> list[list[float]]:
@@ -82,7 +92,7 @@ def cluster_report(spark: SparkSession, points: DataFrame,
 def dense_kmeans(spark: SparkSession, base: str, k: int, iterations: int = 10,
                  init: str = "parallel", seed: int = SEED) -> ClusterRun:
     """K-means over the accepted labelled vectors, labels ignored."""
-    points = spread(read_labeled_vectors(spark, base).accepted.select("features")).persist()
+    points = spread(whole(read_labeled_vectors(spark, base).accepted.select("features"))).persist()
     try:
         model = fit_kmeans(points, k, iterations, init, seed)
         return cluster_report(spark, points, centers_of(model))
@@ -104,6 +114,19 @@ def connection_points(spark: SparkSession, base: str) -> DataFrame:
     return rows.select(F.array(*[F.col(c) for c in CONNECTION_FEATURES]).alias("features"))
 
 
+def connection_centers(spark: SparkSession, base: str, points: DataFrame, k: int, iterations: int,
+                       seed: int) -> list[list[float]]:
+    """Centres of the connection k-means: those kept from an earlier fit on the
+    same table with the same settings, or fitted on ``points`` and kept."""
+    name = kept_name("connection_kmeans", k, iterations, seed)
+    path = latest_model_path(spark, name, base, ("connections",))
+    if path:
+        return centers_of(KMeansModel.load(path))
+    model = fit_kmeans(points, k, iterations, "parallel", seed)
+    save_model(spark, model, name, base, ("connections",))
+    return centers_of(model)
+
+
 @dataclass
 class ConnectionClusters:
     label_histogram: DataFrame
@@ -116,10 +139,9 @@ def connection_kmeans(spark: SparkSession, base: str, k: int = 12,
     """Label histogram, then k-means on the 38 numeric features (labels
     unused): centres in feature order, sizes and the total cost."""
     hist = connection_label_histogram(spark, base)
-    points = spread(connection_points(spark, base)).persist()
+    points = spread(whole(connection_points(spark, base))).persist()
     try:
-        model = fit_kmeans(points, k, iterations, "parallel", seed)
-        run = cluster_report(spark, points, centers_of(model))
+        run = cluster_report(spark, points, connection_centers(spark, base, points, k, iterations, seed))
     finally:
         points.unpersist()
     return ConnectionClusters(hist, run.clusters, run.cost)
@@ -130,11 +152,10 @@ def connection_cluster_labels(spark: SparkSession, base: str, k: int = 12,
     """How the labels spread over the clusters of the connection k-means:
     rows per (cluster, label), the labels joined back only after fitting."""
     rows = read_connections(spark, base).accepted
-    points = spread(rows.select(F.array(*[F.col(c) for c in CONNECTION_FEATURES])
-                                .alias("features"), "label")).persist()
+    points = spread(whole(rows.select(F.array(*[F.col(c) for c in CONNECTION_FEATURES])
+                                .alias("features"), "label"))).persist()
     try:
-        model = fit_kmeans(points, k, iterations, "parallel", seed)
-        assigned = assign_to_centers(points, centers_of(model))
+        assigned = assign_to_centers(points, connection_centers(spark, base, points, k, iterations, seed))
         table = assigned.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
         return spark.createDataFrame(table.collect(), table.schema)
     finally:
@@ -173,7 +194,7 @@ def wholesale_k_sweep(spark: SparkSession, base: str, ks: tuple[int, ...] = tupl
                       iterations: int = 30) -> DataFrame:
     """Elbow curve: k-means cost for each k from 3 to 20 on training
     customers.  The job does not choose k."""
-    points = spread(wholesale_training_points(spark, base)).persist()
+    points = spread(whole(wholesale_training_points(spark, base))).persist()
     try:
         table = k_sweep(spark, points, list(ks), iterations)
         return spark.createDataFrame(table.collect(), table.schema)
@@ -195,7 +216,7 @@ def wholesale_segments(spark: SparkSession, base: str, k: int = 8, iterations: i
     customer to its nearest centre; also the elbow table, the centres and
     the customers quarantined for a missing value."""
     checked = read_wholesale_vectors(spark, base)
-    train = spread(checked.accepted.where(F.col("dataset") == "train").select("features")).persist()
+    train = spread(whole(checked.accepted.where(F.col("dataset") == "train").select("features"))).persist()
     try:
         model = fit_kmeans(train, k, iterations, "parallel", seed)
         elbow = (k_sweep(spark, train, list(range(3, 21)), iterations, seed)

@@ -64,8 +64,11 @@ def model_path(spark: SparkSession, name: str, source: str,
     return os.path.join(checkpoint_root(spark), "tableml", "models", f"{name}-{digest}")
 
 
-def table_location(spark: SparkSession, name: str, source: str) -> str:
-    return os.path.join(checkpoint_root(spark), "tableml", "tables", f"{name}-{_digest(source)}")
+def table_location(spark: SparkSession, name: str, source: str, tables: tuple[str, ...] = ()) -> str:
+    """Folder of a result table made from ``source``.  If it names ``tables``, the
+    folder is a new one as soon as any of their files changes."""
+    digest = _input_digest(spark, source, tables) if tables else _digest(source)
+    return os.path.join(checkpoint_root(spark), "tableml", "tables", f"{name}-{digest}")
 
 
 def latest_model_path(spark: SparkSession, name: str, source: str,

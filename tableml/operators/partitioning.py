@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``df`` dealt evenly over ``partitions``, by default as many as the session
-    runs tasks at once, so that no pass of a fit waits for one large file."""
-    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
+    """``df`` dealt evenly over ``partitions``.  By default only an input in fewer
+    parts than the session runs tasks at once is dealt anew, over that many, so a
+    table of many files keeps its parts and is not shuffled."""
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    if partitions is None and df.rdd.getNumPartitions() >= tasks:
+        return df
+    return df.repartition(partitions or tasks)

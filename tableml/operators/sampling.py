@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # Resolution of the hash draw: a row's draw is one of this many equally
 # likely buckets.
 HASH_BUCKETS = 1_000_000
+FILE_PLACE = ("_metadata.file_path", "_metadata.row_index")
 
 
 def hash_unit(seed: int, cols: Sequence[str | Column]) -> Column:
@@ -54,11 +55,17 @@ def hash_split(df: DataFrame, weights: Sequence[float], seed: int = 42,
     return [tagged.where(F.col("_part") == n).drop("_part") for n in names]
 
 
-def bernoulli_sample(df: DataFrame, fraction: float = 0.9, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``."""
+def bernoulli_sample(df: DataFrame, fraction: float = 0.9, seed: int = 42,
+                     place: Sequence[str] = FILE_PLACE) -> DataFrame:
+    """Keep each row independently with probability ``fraction``.
+
+    The draw comes from the columns ``place``, by default the row's place in the
+    file that it was read from.  So the sample is the same however files are split
+    over tasks, and exact repeats are drawn apart.
+    """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return df.where(hash_unit(seed, place) < F.lit(float(fraction)))
 
 
 def stratified_key_draw(key: str | Column, stratum: str | Column,

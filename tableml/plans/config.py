@@ -3,11 +3,12 @@ idempotent appends."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableml.sources.folders import batch_paths, read_batches, write_batch
+from tableml.models.store import table_location
 from tableml.operators.latest import latest_config
+from tableml.sources.folders import batch_paths, current_version, read_batches, read_current, write_batch, write_version
 from tableml.sources.tables import CONFIG_COLUMNS, read_config
 
 # Split point of the configuration log used by the merge query: versions
@@ -42,13 +43,64 @@ CONFIG_UPSERT_SQL = _NEWEST_SQL.format(src=f"""(
   UNION ALL SELECT * FROM behavior_config WHERE modifytime >= {UPSERT_CUTOFF})""")
 
 
+def upsert(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the keyed table stored in ``table_dir`` and return the
+    table.
+
+    The merged table takes the place of the stored one as its next version.  A
+    batch that brings nothing new, such as one merged before, writes nothing.
+    """
+    stored = read_current(spark, table_dir)
+    merged = merge_newest(stored, batch)
+    if merged.exceptAll(stored).take(1):
+        write_version(merged, table_dir)
+    return read_current(spark, table_dir)
+
+
 def config_upsert(spark: SparkSession, base: str, cutoff: int = UPSERT_CUTOFF) -> DataFrame:
-    """The keyed table built from versions before ``cutoff``, after merging
-    the versions from ``cutoff`` on."""
+    """The stored keyed table, begun from the versions before ``cutoff``, after
+    merging the versions from ``cutoff`` on."""
     log = read_config(spark, base)
-    keyed = latest_config(log.where(F.col("modifytime") < cutoff))
-    batch = log.where(F.col("modifytime") >= cutoff)
-    return merge_newest(keyed, batch)
+    table_dir = table_location(spark, "config_current", base, ("behavior_config",))
+    if current_version(spark, table_dir) is None:
+        write_version(latest_config(log.where(F.col("modifytime") < cutoff)), table_dir)
+    return upsert(spark, table_dir, log.where(F.col("modifytime") >= cutoff))
+
+
+CONFIG_HISTORY_SQL = """
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, modifytime ORDER BY isopenalert DESC NULLS LAST,
+             isopenevent DESC NULLS LAST, modifyuser DESC NULLS LAST) AS rn
+    FROM behavior_config) WHERE rn = 1)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, modifytime AS valid_from,
+       lead(modifytime) OVER w AS valid_to, modifyuser, isopenalert, isopenevent
+FROM v WINDOW w AS (PARTITION BY id ORDER BY modifytime)"""
+
+
+def config_history(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of validity: what was set for each id, by whom, from when until
+    when (null for what still holds).
+
+    Versions of one instant are reduced to one before the shuffle, by the rule of
+    the newest version.
+    """
+    flags = ["isopenalert", "isopenevent", "modifyuser"]
+    versions = (read_config(spark, base).groupBy("id", "modifytime").agg(F.max(F.struct(*flags)).alias("v"))
+                .select("id", "modifytime", "v.*"))
+    order = Window.partitionBy("id").orderBy("modifytime")
+    return versions.select(
+        "id", F.row_number().over(order).alias("version"), F.col("modifytime").alias("valid_from"),
+        F.lead("modifytime").over(order).alias("valid_to"), "modifyuser", "isopenalert", "isopenevent")
+
+
+def append_to_config(spark: SparkSession, base: str, batch: DataFrame, batch_id: str) -> DataFrame:
+    """The stored copy of the configuration log after appending ``batch`` to it,
+    once for each ``batch_id``.  The copy starts anew whenever the log changes."""
+    table_dir = table_location(spark, "behavior_config", base, ("behavior_config",))
+    if "initial" not in applied_batches(spark, table_dir):
+        append_batch(spark, table_dir, read_config(spark, base), "initial")
+    return append_batch(spark, table_dir, batch, batch_id)
 
 
 def append_batch(spark: SparkSession, table_dir: str, batch: DataFrame,

@@ -43,8 +43,11 @@ def request_coverage(spark: SparkSession, base: str) -> DataFrame:
               .unionByName(load(spark, base, "movies").select("movieId"))
               .distinct().withColumn("_movie_known", F.lit(True)))
     reqs = read_requests(spark, base).withColumn("kind", request_kind())
-    flagged = (reqs.join(users, "userId", "left")
-               .join(movies, "movieId", "left"))
+    # Requests that name no movie stay out of the join by movie, where they would
+    # all share the null key.
+    by_user = reqs.join(users, "userId", "left")
+    flagged = (by_user.where("movieId is not null").join(movies, "movieId", "left")
+               .unionByName(by_user.where("movieId is null").withColumn("_movie_known", F.lit(None).cast("boolean"))))
     user_unknown = F.col("_user_known").isNull()
     movie_unknown = (F.col("kind") == "pair") & F.col("_movie_known").isNull()
     bad_n = (F.col("kind") == "topn") & (F.col("n") <= 0)

@@ -53,8 +53,8 @@ CONFIG_COLUMNS = ["modifytime", "modifyuser", "isopenalert", "isopenevent", "id"
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "ts"]
 
-_POST_SCHEMA = ("_Id STRING, _Tags STRING, _Title STRING, _Body STRING, "
-                "_corrupt_record STRING")
+POST_ATTRIBUTES = ["Id", "PostTypeId", "ParentId", "CreationDate", "Score", "OwnerUserId", "Tags", "Title", "Body"]
+_POST_SCHEMA = ", ".join(f"_{a} STRING" for a in [*POST_ATTRIBUTES, "corrupt_record"])
 _POST_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -131,6 +131,25 @@ def read_movies(spark: SparkSession, base: str) -> DataFrame:
 # posts
 
 
+def post_rows(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
+    """``line_no``, ``line`` and the attributes (``_Id`` and so on) of every
+    '<row ' line, which is parsed once; ``_corrupt_record`` is set where it is
+    not well-formed.
+
+    Expanding the parsed struct as a generator keeps the optimiser from copying
+    the parser into every filter and column that uses it.
+    """
+    stripped = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
+    rows = (lines.select(F.col(line_no_col).alias("line_no"), stripped.alias("line"))
+            .where(F.col("line").startswith("<row ")))
+    return rows.select("line_no", "line", F.inline(F.array(F.from_xml("line", _POST_SCHEMA, _POST_OPTIONS))))
+
+
+def post_text(title: str = "_Title", body: str = "_Body") -> Column:
+    """The title, a space and the body without markup."""
+    return normalize_text(F.coalesce(F.col(title), F.lit("")), strip_markup(F.coalesce(F.col(body), F.lit(""))))
+
+
 def parse_post_lines(lines: DataFrame, line_col: str = "line",
                      line_no_col: str = "line_no") -> Checked:
     """Parse an XML post dump held one line per row.
@@ -141,21 +160,10 @@ def parse_post_lines(lines: DataFrame, line_col: str = "line",
     line number.  Output: Id, Tags, Text (title, a space, the body with
     markup removed; newlines to spaces, runs of spaces collapsed).
     """
-    stripped = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
-    rows = (lines.select(F.col(line_no_col).alias("line_no"), stripped.alias("line"))
-            .where(F.col("line").startswith("<row ")))
-    parsed = rows.select(
-        "line_no", "line",
-        F.from_xml("line", _POST_SCHEMA, _POST_OPTIONS).alias("x"))
-    good = parsed.where(F.col("x._corrupt_record").isNull())
-    body = F.coalesce(F.col("x._Body"), F.lit(""))
-    posts = good.select(
-        F.coalesce(F.col("x._Id"), F.lit("")).alias("Id"),
-        F.coalesce(F.col("x._Tags"), F.lit("")).alias("Tags"),
-        normalize_text(F.coalesce(F.col("x._Title"), F.lit("")),
-                       strip_markup(body)).alias("Text"),
-    )
-    malformed = (parsed.where(F.col("x._corrupt_record").isNotNull())
+    parsed = post_rows(lines, line_col, line_no_col)
+    posts = parsed.where(F.col("_corrupt_record").isNull()).select(
+        F.coalesce("_Id", F.lit("")).alias("Id"), F.coalesce("_Tags", F.lit("")).alias("Tags"), post_text().alias("Text"))
+    malformed = (parsed.where(F.col("_corrupt_record").isNotNull())
                  .select("line_no", "line", F.lit("malformed").alias("reason")))
     return Checked(posts, malformed)
 

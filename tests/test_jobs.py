@@ -113,9 +113,9 @@ def test_kept_model_is_keyed_by_its_input(spark, sf0001):
     from tableml.models.store import model_path
 
     copy = tempfile.mkdtemp(prefix="input-")
-    shutil.copy(f"{sf0001}/ratings.parquet", f"{copy}/ratings.parquet")
+    shutil.copyfile(f"{sf0001}/ratings.parquet", f"{copy}/ratings.parquet")
     before = model_path(spark, "als_tuned", copy, ("ratings",))
     assert model_path(spark, "als_tuned", copy, ("ratings",)) == before
     # A changed input (here: another file in the table's place) gets a new key.
-    shutil.copy(f"{sf0001}/movies.parquet", f"{copy}/ratings.parquet")
+    shutil.copyfile(f"{sf0001}/movies.parquet", f"{copy}/ratings.parquet")
     assert model_path(spark, "als_tuned", copy, ("ratings",)) != before

@@ -71,7 +71,7 @@ def test_hash_split_is_stable_disjoint_and_complete(spark):
 
 def test_bernoulli_sample_bound(spark):
     n, p = 50_000, 0.9
-    kept = bernoulli_sample(spark.range(n), p, seed=5).count()
+    kept = bernoulli_sample(spark.range(n), p, seed=5, place=["id"]).count()
     assert abs(kept - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1
 
 
