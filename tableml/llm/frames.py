@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,25 @@ def new_names(df: DataFrame, n: int) -> list[str]:
     return [name for name in free if name not in taken][:n]
 
 
+def own_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets ``operator``, whose working columns begin with an underscore, take
+    tables that have such columns: they have other names while it runs."""
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **settings) -> DataFrame:
+        own = [c for c in docs.columns if c.startswith("_")]
+        taken, free = {c.lower() for c in docs.columns}, (f"column{k}" for k in count())
+        names = {c: next(name for name in free if name not in taken) for c in own}
+        if not names:
+            return operator(docs, *args, **settings)
+
+        def renamed(setting):
+            return names.get(setting, setting) if isinstance(setting, str) else setting
+
+        found = operator(docs.withColumnsRenamed(names), *map(renamed, args), **{k: renamed(v) for k, v in settings.items()})
+        return found.withColumnsRenamed({name: c for c, name in names.items()})
+    return run
+
+
 def extended(schema: StructType, ddl: str) -> StructType:
     """``schema`` followed by the fields of ``ddl``."""
     return StructType(schema.fields + StructType.fromDDL(ddl).fields)

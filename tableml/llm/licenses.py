@@ -4,7 +4,7 @@ Licence phrases are counted wherever their words stand together.  Beyond
 them, an index of licence notices finds notices that were reworded, shortened or
 name a licence in another way: all words of a notice that a document holds are
 looked up, and where enough stand as far apart as in the notice, the document
-carries it, provided that it also has the notice's key phrase.  Two words are
+carries it, provided that the notice's key phrase is in place too.  Two words are
 enough if they are among the notice's rarest in the corpus; of others it takes
 three, not all from the key phrase.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableml.llm.frames import read_table, without
+from tableml.llm.frames import own_names, read_table, without
 
 # Phrases that name a licence by themselves, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -73,7 +73,7 @@ def _notices(spark: SparkSession) -> DataFrame:
 def notice_index(words: DataFrame) -> DataFrame:
     """The words of all notices with their places, as bits too, and their shares of
     the notice by inverse document frequency.  ``rare`` and ``beyond`` are the
-    bits of the rarest words and of those outside the key phrase, else 0.
+    bits of the rarest words, those outside the key phrase and those in it, else 0.
     ``words`` has ``spaced``."""
     notices = _notices(words.sparkSession)
     known = sorted({w for _, _, text in NOTICES for w in text.split()})
@@ -89,9 +89,12 @@ def notice_index(words: DataFrame) -> DataFrame:
             .withColumn("bit", F.expr("shiftleft(1L, place)"))
             .select("notice", "label", "place", "word", "share", "bit",
                     F.when(F.col("rarity") <= RARE_WORDS, F.col("bit")).otherwise(0).alias("rare"),
-                    F.when(F.col("in_key"), 0).otherwise(F.col("bit")).alias("beyond")))
+                    F.when(F.col("in_key"), 0).otherwise(F.col("bit")).alias("beyond"),
+                    F.when(F.col("in_key"), F.col("bit")).otherwise(0).alias("key"),
+                    F.count_if("in_key").over(Window.partitionBy("notice")).alias("n_key")))
 
 
+@own_names
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` plus, for each text: ``n_words``; ``n_base``, the places of licence
     phrases; ``first_word`` and ``last_word``, the first and last of them (words
@@ -108,7 +111,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     keys = "|".join(sorted({key for _, key, _ in NOTICES}))
     index = F.broadcast(notice_index(words))
     named = F.array_compact(F.array(*(F.when(F.contains("spaced", F.lit(f" {key} ")), F.lit(i)) for i, (_, key, _) in enumerate(NOTICES))))
-    in_place = {c: F.bit_count(F.bit_or(c)) for c in ("bit", "rare", "beyond")}
+    in_place = {c: F.bit_count(F.bit_or(c)) for c in ("bit", "rare", "beyond", "key")}
     notices = (words.where(F.col("_id").isNotNull() & F.col("spaced").rlike(f"(?i) (?:{keys}) "))
                .select("_id", F.lower("spaced").alias("spaced"))
                .select("_id", "spaced", named.alias("named"))  # once a text, not once a word
@@ -116,7 +119,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                .join(index, "word")
                .where(F.array_contains("named", F.col("notice")))
                .groupBy("_id", "notice", "label", (F.col("at") - F.col("place")).alias("offset"))
-               .agg(*(n.alias(c) for c, n in in_place.items()), F.sum("share").alias("share"))
+               .agg(*(n.alias(c) for c, n in in_place.items()), F.sum("share").alias("share"), F.max("n_key").alias("n_key"))
+               .where("key = n_key")
                .where((F.col("rare") >= ALIGNED_RARE) | ((F.col("bit") >= ALIGNED) & (F.col("beyond") > 0)))
                .groupBy("_id").agg(F.collect_set("label").alias("_labels"), F.max("share").alias("_share")))
 

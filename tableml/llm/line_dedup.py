@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableml.llm.frames import extended, read_table, rebuilt, shuffle_width, without
+from tableml.llm.frames import extended, own_names, read_table, rebuilt, shuffle_width, without
 from tableml.llm.spans import LOWER, SPACE, hash_spans, mix, text_slices
 
 MIN_DOCS = 3
@@ -137,6 +137,7 @@ def _index_parts(repeated: DataFrame, shards: int) -> DataFrame:
             .applyInArrow(pack, "shard int, data binary"))
 
 
+@own_names
 def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines cut from their texts, plus ``n_lines`` and

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableml.llm.frames import read_table, shuffle_width, without
+from tableml.llm.frames import own_names, read_table, shuffle_width, without
 from tableml.llm.spans import LOWER, SPACE, find_spans, hash_spans, hash_windows, mix, text_slices
 from tableml.session import checkpoint_root
 
@@ -328,6 +328,7 @@ class _Sets:
                 .mapInArrow(compare, "a long, b long, near boolean"))
 
 
+@own_names
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """``docs`` plus ``n_shingles`` and ``component_id``, the smallest id that

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableml.llm.frames import extended, read_table, rebuilt, shuffle_width, without
+from tableml.llm.frames import extended, own_names, read_table, rebuilt, shuffle_width, without
 from tableml.llm.spans import SPACE, find_spans, hash_spans, hash_windows, mix, text_slices
 
 WINDOW = 20
@@ -190,6 +190,7 @@ def _first_windows(docs: DataFrame, window: int, sketch: Broadcast) -> DataFrame
             .groupBy("_id").agg(F.collect_list("_start").alias("_firsts")))
 
 
+@own_names
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """``docs`` without words covered by a window that also starts earlier, plus

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableml.llm.frames import extended, read_table, rebuilt, shuffle_width, without
+from tableml.llm.frames import extended, own_names, read_table, rebuilt, shuffle_width, without
 from tableml.llm.passage_dedup import repeats, repetition_sketch, slide
 from tableml.llm.spans import mix, text_slices
 
@@ -148,6 +148,7 @@ def _entries(key, detail, ids, start) -> np.ndarray:
     return out
 
 
+@own_names
 def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` plus ``kept``, the UTF-8 bytes of the text without those covered by
     a string of ``length`` bytes that also starts earlier; ``n_bytes``,
