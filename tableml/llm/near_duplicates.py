@@ -122,13 +122,15 @@ def connected(edges: DataFrame) -> DataFrame:
     """``node, root``: the smallest node that the edges ``a, b`` lead to, for every
     node with an edge.  Each round unites what a task's edges connect, and then
     takes every node to where the one above it has moved.  Edges are dealt by their
-    larger node, which has few of them, and results are kept by ``checkpoint``."""
+    larger node, which has few of them, and results are kept by ``checkpoint``.  An
+    edge is far smaller than a document, so an eighth of the partitions hold them."""
+    parts = -(-shuffle_width(edges.sparkSession) // 8)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
     while True:
-        stars = edges.repartition("a").mapInArrow(united, "a long, b long, moved boolean")
+        stars = edges.repartition("a").coalesce(parts).mapInArrow(united, "a long, b long, moved boolean")
         above = stars.groupBy("a").agg(F.min("b").alias("above")).withColumnRenamed("a", "b")
         edges = stars.join(above, "b", "left").select(
-            "a", F.coalesce("above", "b").alias("b"), (F.col("moved") | F.col("above").isNotNull()).alias("moved")).checkpoint()
+            "a", F.coalesce("above", "b").alias("b"), (F.col("moved") | F.col("above").isNotNull()).alias("moved")).coalesce(parts).checkpoint()
         if not edges.where("moved").take(1):
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
                     .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()))
