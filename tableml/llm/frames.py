@@ -24,6 +24,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` kept by ``checkpoint``.  Spark removes the shuffle files of finished
+    steps when their plans are collected as garbage, which a long job with a
+    quiet driver may never come to, so it is asked for here."""
+    kept = df.checkpoint()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return kept
+
+
 def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """``df`` without columns that an operator is about to add; names are
     compared as Spark does, without case."""

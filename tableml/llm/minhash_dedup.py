@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableml.llm.frames import new_names, read_table, without
+from tableml.llm.frames import new_names, read_table, settled, without
 from tableml.llm.near_duplicates import (
     FILTER_BITS,
     connected,
@@ -174,7 +174,7 @@ def likely(rows: DataFrame, short: DataFrame, percent: int, miss: float, every:
                 return []
         return np.unique(homes[live]).tolist() if every else [int(homes[live[matches.argmax()]])]
 
-    return ask_blocks(rows, short, table, find).withColumnRenamed("found", "home").distinct().checkpoint()
+    return ask_blocks(rows, short, table, find).withColumnRenamed("found", "home").distinct().transform(settled)
 
 
 def confirmed(asked: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -210,7 +210,7 @@ def outside_main_group(members: DataFrame, placed: DataFrame, whole: bool) -> tu
     ``whole`` bucket.  Groups have their homes together with the largest one that
     they share a bucket with, so a set that may be similar to many asks few homes.
     """
-    members = members.select("bucket", "node").join(placed, "node").checkpoint()
+    members = members.select("bucket", "node").join(placed, "node").transform(settled)
     main = (members.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
             .agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")).where("groups > 1")
             .select("bucket", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
@@ -218,7 +218,7 @@ def outside_main_group(members: DataFrame, placed: DataFrame, whole: bool) -> tu
     host = placed.join(members.groupBy("root").agg(F.max("main").alias("host")), "root").select("node", "size", "root", F.col("host.root").alias("host"))
     parts = host.groupBy("host").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_TOKENS)).alias("homes"))
     homes = (host.join(parts, "host").select("node", "root", F.xxhash64("host", F.pmod(F.xxhash64("node"), "homes")).alias("home"))
-             .checkpoint())
+             .transform(settled))
 
     outside = F.col("root") != F.col("main.root")
     part = F.pmod(F.xxhash64("node"), "parts").cast("int")
@@ -242,16 +242,16 @@ def minhash_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-    signed = signed_sets(texts, shingle).checkpoint()
+    signed = signed_sets(texts, shingle).transform(settled)
     different = signed.where("size > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in ("size", "signature", "bands")))
 
     banded = different.select("node", "size", F.posexplode("bands").alias("band", "key")).select(
         "node", "size", F.xxhash64("band", "key").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = banded.join(shared, "bucket").checkpoint()
-    placed = members.groupBy("node").agg(F.first("size").alias("size"), F.sum("n").alias("met")).checkpoint()
-    short = different.join(placed.select("node"), "node").select("node", F.col("signature").alias("data")).checkpoint()
-    sets = full_sets(texts, shingle, placed).checkpoint()
+    members = banded.join(shared, "bucket").transform(settled)
+    placed = members.groupBy("node").agg(F.first("size").alias("size"), F.sum("n").alias("met")).transform(settled)
+    short = different.join(placed.select("node"), "node").select("node", F.col("signature").alias("data")).transform(settled)
+    sets = full_sets(texts, shingle, placed).transform(settled)
 
     # The set that meets most others is most likely what its copies were made from.
     leaders = members.join(placed.select("node", "met"), "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("first"))
@@ -261,14 +261,14 @@ def minhash_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
              .unionByName(asked.select("block", F.lit(0).alias("asks"), F.col("leader").alias("node")).distinct())
              .withColumns({"root": F.col("node"), "home": F.col("node")}))
     alone = placed.select("node", F.col("node").alias("root"), F.col("node").alias("home"))
-    links = confirmed(likely(stars, short, percent, miss, True), alone, sets, percent).checkpoint()
+    links = confirmed(likely(stars, short, percent, miss, True), alone, sets, percent).transform(settled)
 
     for whole in (False, True):
         grouped = (placed.join(connected(links), "node", "left").select("node", "size", F.coalesce("root", "node").alias("root"))
-                   .checkpoint())
+                   .transform(settled))
         blocks, homes = outside_main_group(members, grouped, whole)
         more = confirmed(likely(blocks, short, percent, miss, whole), homes, sets, percent)
-        links = links.unionByName(more).checkpoint()
+        links = links.unionByName(more).transform(settled)
 
     member = (signed.where("size > 0 and id is not null").join(connected(links), "node", "left")
               .select("id", "version", "size", F.coalesce("root", "node").alias("root")))

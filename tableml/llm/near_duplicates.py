@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableml.llm.frames import own_names, read_table, shuffle_width, without
+from tableml.llm.frames import own_names, read_table, settled, shuffle_width, without
 from tableml.llm.spans import LOWER, SPACE, find_spans, hash_spans, hash_windows, mix, text_slices
 from tableml.session import checkpoint_root
 
@@ -37,10 +37,12 @@ HOMES = 4  # minimum hashes by which sets find a first group
 SHARED = 8  # rare shingles that linked sets share at least, if they have as many in common
 TOKEN_BYTES = 6  # of a shingle's fingerprint that travel; enough within two sets
 BLOCK = 1024  # sets compared with at a time
-# At most so many shingles are known as frequent and taken as the least rare.
-# They are found among those that repeat within a slice of rows.  Which ones are
-# known changes the work that is done, never the result.
+# At most so many shingles are learnt at a time as frequent ones, which are taken
+# as the least rare.  First come those that repeat within a slice of rows, then
+# those that more than MANY groups turn out to share.  Which ones are known changes
+# the work that is done, never the result.
 FREQUENT = 1_000_000
+MANY = 8
 FILTER_BITS = 1 << 27  # of the fixed-size filter for sets that have to travel
 
 
@@ -130,7 +132,7 @@ def connected(edges: DataFrame) -> DataFrame:
         stars = edges.repartition("a").coalesce(parts).mapInArrow(united, "a long, b long, moved boolean")
         above = stars.groupBy("a").agg(F.min("b").alias("above")).withColumnRenamed("a", "b")
         edges = stars.join(above, "b", "left").select(
-            "a", F.coalesce("above", "b").alias("b"), (F.col("moved") | F.col("above").isNotNull()).alias("moved")).coalesce(parts).checkpoint()
+            "a", F.coalesce("above", "b").alias("b"), (F.col("moved") | F.col("above").isNotNull()).alias("moved")).coalesce(parts).transform(settled)
         if not edges.where("moved").take(1):
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
                     .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()))
@@ -141,7 +143,7 @@ def similar_roots(compared: DataFrame, placed: DataFrame) -> DataFrame:
     comparison found similar to it which most others are similar to."""
     pairs = (compared.join(placed.select(F.col("node").alias("a"), "root"), "a")
              .join(placed.select(F.col("node").alias("b"), F.col("root").alias("host")), "b")
-             .where("root <> host").select("root", "host").distinct().checkpoint())
+             .where("root <> host").select("root", "host").distinct().transform(settled))
     hosts = pairs.groupBy("host").agg(F.count("*").alias("n"))
     return (pairs.unionByName(hosts.select(F.col("host").alias("root"), "host")).join(hosts, "host")
             .groupBy("root").agg(F.max(F.struct("n", "host")).alias("best")).select("root", F.col("best.host").alias("group")))
@@ -174,9 +176,9 @@ class _Sets:
 
     def __init__(self, docs: DataFrame, shingle: int, percent: int):
         self.docs, self.shingle, self.percent = docs, shingle, percent
-        frequent = self.frequent()
-        order = np.argsort(frequent)
-        self.known = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
+        self.frequent = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known = docs.sparkSession.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+        self.learn(self.repeated())
 
     def each(self, schema: str, rows: Callable[[list, list[np.ndarray]], dict]) -> DataFrame:
         shingle = self.shingle
@@ -201,21 +203,36 @@ class _Sets:
                     "homes": pa.array(homes, pa.list_(pa.int64()))}
         return self.each("id long, node long, size long, rare long, homes array<long>", rows)
 
-    def frequent(self) -> np.ndarray:
-        """Frequent shingles, the least frequent first."""
+    def repeated(self) -> DataFrame:
+        """``token, n``: shingles that repeat within slices, and how often."""
         def rows(_, sets):
             tokens, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
             return {"token": tokens[n > 1].view(np.int64), "n": n[n > 1]}
-        counts = self.each("token long, n long", rows).groupBy("token").agg(F.least(F.sum("n"), F.lit(10_000)).alias("n")).checkpoint()
-        least, total = 10_001, 0
-        for row in counts.groupBy("n").agg(F.count("*").alias("tokens")).orderBy(F.desc("n")).collect():  # 10,000 at most
+        return self.each("token long, n long", rows).groupBy("token").agg(F.sum("n").alias("n"))
+
+    def learn(self, counts: DataFrame) -> bool:
+        """Take the most frequent shingles of ``token, n`` for frequent from now on;
+        whether there are any."""
+        # Sixteen steps for each doubling, so that there are few of them at any size.
+        counts = settled(counts.select("token", F.floor(F.log2("n") * 16).alias("step")))
+        least, total = None, 0
+        for row in counts.groupBy("step").agg(F.count("*").alias("tokens")).orderBy(F.desc("step")).collect():  # 1,024 at most
             total += row["tokens"]
             if total > FREQUENT:
                 break
-            least = row["n"]
-        top = counts.where(F.col("n") >= least).toArrow()
-        token, n = (top.column(c).to_numpy() for c in ("token", "n"))
-        return token[np.lexsort((token, n))].astype(np.int64).view(np.uint64)
+            least = row["step"]
+        if least is None:
+            return False
+        top = counts.where(F.col("step") >= least).toArrow()
+        token, step = (np.concatenate([old, top.column(c).to_numpy()]) for old, c in zip(self.frequent, ("token", "step")))
+        order = np.lexsort((-step, token))
+        token, step = token[order], step[order]
+        new = np.concatenate([[True], token[1:] != token[:-1]])
+        self.frequent = token, step = token[new], step[new]
+        ordered = token[np.lexsort((token, step))].view(np.uint64)  # the least frequent first
+        order = np.argsort(ordered)
+        self.known = self.docs.sparkSession.sparkContext.broadcast((ordered[order], order))
+        return True
 
     def rare_tokens(self) -> DataFrame:
         """``node, token``: the rarest shingles of each set, where another set
@@ -346,7 +363,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     checkpoint_root(docs.sparkSession)
     usable = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = _Sets(usable, shingle, percent)
-    nodes = sets.nodes().checkpoint()
+    nodes = sets.nodes().transform(settled)
     different = nodes.where("size > 0").groupBy("node").agg(
         *(F.first(c).alias(c) for c in ("size", "rare", "homes")))
 
@@ -363,22 +380,30 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
                                            F.lit(1).alias("asks"), "node", F.col("node").alias("root"))
         .unionByName(parts.select(F.col("leader").alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                                   F.lit(0).alias("asks"), F.col("leader").alias("node"), F.col("leader").alias("root"))),
-        percent // 2).checkpoint()
+        percent // 2).transform(settled)
 
     linked = first.where("near").select("a", "b")
     placed = (different.join(connected(linked), "node", "left")
-              .select("node", "size", F.coalesce("root", "node").alias("root")).checkpoint())
-    groups = placed.join(similar_roots(first, placed), "root", "left").withColumn("group", F.coalesce("group", "root"))
-
-    rare = sets.rare_tokens().checkpoint()
+              .select("node", "size", F.coalesce("root", "node").alias("root")).transform(settled))
+    groups = placed.join(similar_roots(first, placed), "root", "left").withColumn("group", F.coalesce("group", "root")).transform(settled)
     must = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
-    able = (groups.join(rare.groupBy("node").agg(F.count("*").alias("n")), "node").withColumn("must", must).where("n >= must")
-            .select("node", "size", "root", "group", "must").checkpoint())
-    about = (able.groupBy("group", "root").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
-             .groupBy("group").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"),
-                                   F.count("*").alias("roots"), F.max(F.struct("n", "root")).alias("main"))
-             .withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int")).checkpoint())
-    matrix = rare.join(able, "node").groupBy("token", "group").agg(F.min("must").alias("must")).checkpoint()
+
+    def token_groups() -> tuple[DataFrame, DataFrame]:
+        """The sets that share enough rare shingles to link, and the matrix."""
+        rare = settled(sets.rare_tokens())
+        able = settled(groups.join(rare.groupBy("node").agg(F.count("*").alias("n")), "node").withColumn("must", must)
+                       .where("n >= must").select("node", "size", "root", "group", "must"))
+        return able, settled(rare.join(able, "node").groupBy("token", "group").agg(F.min("must").alias("must")))
+
+    able, matrix = token_groups()
+    # A shingle that many groups share makes a pair of every two of them.  Once it is
+    # known as frequent, sets that have rarer ones are compared by those instead.
+    if sets.learn(matrix.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > MANY)):
+        able, matrix = token_groups()
+    about = settled(able.groupBy("group", "root").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
+                    .groupBy("group").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"),
+                                          F.count("*").alias("roots"), F.max(F.struct("n", "root")).alias("main"))
+                    .withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int")))
     other = matrix.select("token", F.col("group").alias("other"), F.col("must").alias("o_must"))
     facts = about.select("group", "n", "least", "most", "parts")
     pairs = (matrix.join(other, "token").where("group < other").groupBy("group", "other")
@@ -390,7 +415,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
              .withColumn("to", F.when(F.col("n") >= F.col("o_n"), F.struct(F.col("group").alias("block"), "least", "most", "parts"))
                          .otherwise(F.struct(F.col("other").alias("block"), F.col("o_least").alias("least"),
                                              F.col("o_most").alias("most"), F.col("o_parts").alias("parts"))))
-             .select("to.*", F.when(F.col("n") >= F.col("o_n"), F.col("other")).otherwise(F.col("group")).alias("asking")).checkpoint())
+             .select("to.*", F.when(F.col("n") >= F.col("o_n"), F.col("other")).otherwise(F.col("group")).alias("asking")).transform(settled))
     within = about.where("roots > 1").select(F.col("group").alias("block"), "parts", F.col("main.root").alias("main"))
     asking = (pairs.join(able, F.col("asking") == F.col("group")).where(sizes_allow(percent, "size", "least", "most"))
               .select("block", "parts", "node", "root")
