@@ -148,7 +148,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     among them; all lines with that key go from every other row.  What is left
     is joined by line feeds.  Null and empty texts are one empty line and stay
     as they are, as do rows without an id.  Rows that repeat an id count each
-    and share one fate.  Columns named like those added are replaced.
+    and lose the same keys.  Columns named like those added are replaced.
     """
     spark = docs.sparkSession
     shards = shuffle_width(spark)
@@ -162,7 +162,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
         for batch in batches:
             ids = _ids(batch)
             for first, data, offsets in text_slices(batch.column(1)):
-                key, row, number = _line_keys(data, offsets, min_chars)
+                key, row, _ = _line_keys(data, offsets, min_chars)
                 shard = _shard(key, shards)
                 order = np.argsort(shard, kind="stable")
                 cuts = np.flatnonzero(np.diff(shard[order])) + 1
@@ -172,48 +172,49 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
                     "shard": pa.array([shard[p[0]] for p in parts], pa.int32()),
                     "copy": pa.array([turn % COPIES] * len(parts), pa.int32()),
                     "kind": pa.array([1] * len(parts), pa.int32()),
-                    "data": pa.array([key[p].tobytes() + ids[first + row[p]].astype(np.int64).tobytes()
-                                      + number[p].astype(np.int64).tobytes() for p in parts], pa.binary())})
+                    "data": pa.array([key[p].tobytes() + ids[first + row[p]].astype(np.int64).tobytes() for p in parts], pa.binary())})
 
     def lookup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = None
         for batch in batches:
             found = []
             for shard, copy, kind, data in zip(*(c.to_pylist() for c in batch.columns)):
-                a, b, c = np.frombuffer(data, np.int64).reshape(3, -1)
+                a, b, *c = np.frombuffer(data, np.int64).reshape(3 - kind, -1)
                 if kind == 0:
                     at, numbers = (shard, copy), PerfectHash(a.view(np.uint64))
                     order = np.empty(len(a), np.int64)
                     order[numbers.number(a.view(np.uint64))] = np.arange(len(a))
-                    fingerprints, keepers, counts = a[order], b[order], c[order]
+                    fingerprints, keepers, counts = a[order], b[order], c[0][order]
                 elif at == (shard, copy):
                     n = numbers.number(a.view(np.uint64))
                     drop = (n >= 0) & (fingerprints[n] == a) & (counts[n] >= min_docs) & (keepers[n] != b)
-                    found.append((b[drop], c[drop]))
+                    found.append((b[drop], a[drop]))
             if found:
-                ids, lines = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_pydict({"_id": ids, "_line": lines.astype(np.int32)})
+                ids, keys = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_pydict({"_id": ids, "_key": keys})
 
     asked = _usable(docs, id_col, text_col).mapInArrow(probes, "shard int, copy int, kind int, data binary")
     dropped = (index.unionByName(asked).repartition(shards, "shard", "copy")
                .sortWithinPartitions("shard", "copy", "kind")
-               .mapInArrow(lookup, "_id long, _line int")
-               .groupBy("_id").agg(F.collect_set("_line").alias("_lines")))
+               .mapInArrow(lookup, "_id long, _key long")
+               .groupBy("_id").agg(F.collect_set("_key").alias("_keys")))
     docs = without(docs, ["n_lines", "n_dropped"])
     at = docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, lists = batch.column(at).to_pylist(), batch.column("_lines").to_pylist()
-            total, gone = [], []
-            for i, (text, lines) in enumerate(zip(texts, lists)):
-                total.append((text or "").count("\n") + 1)
-                gone.append(0)
-                if lines and text is not None:
-                    lines, all_lines = set(lines), text.split("\n")
-                    texts[i] = "\n".join(x for n, x in enumerate(all_lines) if n not in lines)
-                    gone[i] = len(lines)
-            yield rebuilt(batch, ["_lines"], **{text_col: pa.array(texts, pa.string())},
+            texts, lists = batch.column(at).to_pylist(), batch.column("_keys")
+            total, gone = [(text or "").count("\n") + 1 for text in texts], [0] * len(texts)
+            held = np.flatnonzero(lists.is_valid())
+            for first, data, offsets in text_slices(batch.column(at).take(pa.array(held, pa.int64()))):
+                key, row, number = _line_keys(data, offsets, min_chars)
+                edges = np.searchsorted(row, np.arange(len(offsets)))
+                for i, lo, hi in zip(held[first:].tolist(), edges[:-1], edges[1:]):
+                    lines = set(number[lo:hi][np.isin(key[lo:hi].view(np.int64), lists[i].values.to_numpy())].tolist())
+                    if lines:
+                        texts[i] = "\n".join(x for n, x in enumerate(texts[i].split("\n")) if n not in lines)
+                        gone[i] = len(lines)
+            yield rebuilt(batch, ["_keys"], **{text_col: pa.array(texts, pa.string())},
                           n_lines=pa.array(total, pa.int64()), n_dropped=pa.array(gone, pa.int64()))
 
     joined = docs.join(dropped, docs[id_col] == dropped["_id"], "left").drop("_id")

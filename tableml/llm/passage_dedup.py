@@ -148,6 +148,12 @@ def first_places(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.nd
     return order[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else order
 
 
+def named_places(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Places in a text, each with half of the fingerprint of what stands there, so
+    that other texts of the same id don't take them for theirs."""
+    return (keys.astype(np.uint64) << np.uint64(32) | starts.astype(np.uint64)).view(np.int64)
+
+
 def _first_windows(docs: DataFrame, window: int, sketch: Broadcast) -> DataFrame:
     """``_id, _firsts``: where suspected windows stand for the first time."""
     shards = shuffle_width(docs.sparkSession)
@@ -181,12 +187,12 @@ def _first_windows(docs: DataFrame, window: int, sketch: Broadcast) -> DataFrame
             keys, owner, start = (np.concatenate(x) for x in zip(*held))
             del held
             keep = first_places(keys, owner, start)
-            owner, start = owner[keep], start[keep]
+            owner, start = owner[keep], named_places(keys[keep], start[keep])
             for lo in range(0, len(owner), 1 << 16):
                 yield pa.RecordBatch.from_pydict({"_id": owner[lo:lo + (1 << 16)], "_start": start[lo:lo + (1 << 16)]})
 
     return (docs.mapInArrow(suspected, "shard int, data binary").repartition(shards, "shard")
-            .mapInArrow(firsts, "_id long, _start int")
+            .mapInArrow(firsts, "_id long, _start long")
             .groupBy("_id").agg(F.collect_list("_start").alias("_firsts")))
 
 
@@ -199,8 +205,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str =
     Earlier means in a row with a smaller id, or at an earlier word of the same
     text; windows are judged on the texts as given.  The words left are joined
     by single spaces.  Null texts stay null and have no words.  Rows without an
-    id lose nothing and make nothing repeated; exact repeats of a row share one
-    fate.  Columns named like those added are replaced.
+    id lose nothing and make nothing repeated; of rows that
+    share an id, none is earlier than another's same place.  Columns named like those added are replaced.
     """
     usable = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
               .where("id is not null and text is not null"))
@@ -215,17 +221,18 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str =
             lists, n_words, n_removed = batch.column("_firsts"), [], []
             texts, null, nameless = [], batch.column(at).is_null().to_pylist(), batch.column(key).is_null().to_pylist()
             for first, data, offsets in text_slices(batch.column(at)):
-                suspects, _, row = _suspects(data, offsets, window, sketch.value)
+                suspects, prints, row = _suspects(data, offsets, window, sketch.value)
                 begin = np.searchsorted(row, np.arange(len(offsets)))
                 owner = np.searchsorted(begin, suspects, "right") - 1
                 edges = np.searchsorted(owner, np.arange(len(offsets)))
+                places = named_places(prints, suspects - begin[owner])
                 for i in range(len(offsets) - 1):
                     words = data[offsets[i]:offsets[i + 1]].tobytes().split()
                     total, mine = len(words), suspects[edges[i]:edges[i + 1]] - begin[i]
                     if len(mine) and not nameless[first + i]:
                         known = lists[first + i].values
                         if known is not None:
-                            mine = mine[~np.isin(mine, known.to_numpy())]
+                            mine = mine[~np.isin(places[edges[i]:edges[i + 1]], known.to_numpy())]
                         change = np.zeros(total + 1, np.int32)
                         np.add.at(change, mine, 1)
                         np.add.at(change, mine + window, -1)

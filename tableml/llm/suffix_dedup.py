@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableml.llm.frames import extended, own_names, read_table, rebuilt, shuffle_width, without
-from tableml.llm.passage_dedup import repeats, repetition_sketch, slide
+from tableml.llm.passage_dedup import named_places, repeats, repetition_sketch, slide
 from tableml.llm.spans import mix, text_slices
 
 LENGTH = 100
@@ -64,7 +64,9 @@ def first_places(entries: np.ndarray) -> np.ndarray:
 
 
 def _packed(entries: np.ndarray) -> bytes:
-    """All first bytes, then all second ones: most are alike and compress well."""
+    """In the order of their places, all first bytes, then all second ones: ids and
+    starts hardly change from one to the next and compress well."""
+    entries = entries[np.lexsort((entries["start"], entries["id"]))]
     return entries.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes()
 
 
@@ -106,6 +108,11 @@ class _Strings:
         """Fingerprint of ``size`` bytes from each start."""
         return (self.sums[starts + size] - self.sums[starts]) * self.back[starts]
 
+    def whole(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Fingerprints of all the bytes that runs cover."""
+        size = ends - begins + self.length - 1
+        return mix(self.prints(begins, size) + size.astype(np.uint64))
+
     def suspects(self, bits: np.ndarray) -> tuple[np.ndarray, ...]:
         """Begin, end, anchor and row of the runs whose anchors repeat."""
         at = repeats(self.anchors, bits)
@@ -125,7 +132,7 @@ def _indexed(entries: DataFrame, shards: int, keep: Callable[[np.ndarray], dict]
         family = SuffixLevels()
         for batch in batches:
             for data in batch.column(1).to_pylist():
-                family.add(_unpacked(data))
+                family.add(first_places(_unpacked(data)))
         merged = family.merged()
         out = keep(merged) if len(merged) else {}
         for lo in range(0, len(next(iter(out.values()), ())), 1 << 16):
@@ -157,8 +164,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
     Earlier means in a row with a smaller id, or at an earlier byte of the same
     text; strings are judged on the texts as given and never cross them.  What
     is kept may cut a character in two.  Null texts are empty.  Rows without an
-    id lose nothing and make nothing repeated; exact repeats of a row share one
-    fate.  Columns named like those added are replaced.
+    id lose nothing and make nothing repeated; of rows that share an
+    id, none is earlier than another's same place.  Columns named like those added are replaced.
     """
     spark, shards = docs.sparkSession, shuffle_width(docs.sparkSession)
     usable = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -171,18 +178,17 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
             for first, data, offsets in text_slices(batch.column(1)):
                 strings = _Strings(data, offsets, length)
                 begins, ends, anchors, row = strings.suspects(sketch.value)
-                size = ends - begins + length - 1
-                whole = mix(strings.prints(begins, size) + size.astype(np.uint64))
-                found.append(_entries(anchors, whole, ids[first + row], begins - offsets[row]))
+                # Anchors only bring runs together, so six of their bytes are enough.
+                found.append(_entries(anchors & ~np.uint64(0xFFFF), strings.whole(begins, ends), ids[first + row], begins - offsets[row]))
             yield _dealt(found, shards)
 
     def open_runs(entries: np.ndarray) -> dict:
-        """Runs that stand first; ``-1 - start`` for those whose anchor has others."""
+        """Runs that stand first, named as odd ones if their anchor has others."""
         same = entries["key"][1:] == entries["key"][:-1]
         shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        return {"_id": entries["id"], "_run": np.where(shared, -1 - entries["start"], entries["start"]).astype(np.int32)}
+        return {"_id": entries["id"], "_run": named_places(entries["detail"] << np.uint64(1) | shared.astype(np.uint64), entries["start"])}
 
-    firsts = (_indexed(usable.mapInArrow(runs, "shard int, data binary"), shards, open_runs, "_id long, _run int")
+    firsts = (_indexed(usable.mapInArrow(runs, "shard int, data binary"), shards, open_runs, "_id long, _run long")
               .groupBy("_id").agg(F.collect_list("_run").alias("_runs")))
     docs = without(docs, ["kept", "n_bytes", "n_removed", "n_spans"])
     joined = docs.join(firsts, docs[id_col] == firsts["_id"], "left").drop("_id")
@@ -196,13 +202,14 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
             strings = _Strings(data, offsets, length)
             begins, ends, _, row = strings.suspects(sketch.value)
             state, edges = np.full(len(begins), 2, np.int8), np.searchsorted(row, np.arange(len(offsets)))
+            whole = strings.whole(begins, ends) << np.uint64(1)
+            names = [named_places(whole | np.uint64(shared), begins - offsets[row]) for shared in (0, 1)]
             for i in np.unique(row).tolist():
                 known = lists[first + i].values
                 if known is not None:
                     known, mine = known.to_numpy(), slice(edges[i], edges[i + 1])
-                    start = begins[mine] - offsets[i]
-                    state[mine][np.isin(start, known[known >= 0])] = 0
-                    state[mine][np.isin(start, -1 - known[known < 0])] = 1
+                    state[mine][np.isin(names[0][mine], known)] = 0
+                    state[mine][np.isin(names[1][mine], known)] = 1
             yield first, data, offsets, strings, begins, ends, row, state
 
     def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,14 +222,14 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
             yield _dealt(found, shards)
 
     single = (_indexed(joined.where(F.col("_runs").isNotNull()).mapInArrow(single_strings, "shard int, data binary"), shards,
-                       lambda e: {"_id": e["id"], "_start": e["start"]}, "_id long, _start int")
+                       lambda e: {"_id": e["id"], "_start": named_places(e["key"], e["start"])}, "_id long, _start long")
               .groupBy("_id").agg(F.collect_list("_start").alias("_starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
             nameless, lists = batch.column(key).is_null().to_pylist(), batch.column("_starts")
-            for first, data, offsets, _, begins, ends, row, state in row_runs(batch):
+            for first, data, offsets, strings, begins, ends, row, state in row_runs(batch):
                 for i in range(len(offsets) - 1):
                     text, mine = data[offsets[i]:offsets[i + 1]], slice(*np.searchsorted(row, [i, i + 1]))
                     change = np.zeros(len(text) + 1, np.int32)
@@ -232,7 +239,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
                         np.add.at(change, end[how == 2] + length - 1, -1)
                         starts, known = _each(begin[how == 1], end[how == 1]), lists[first + i].values
                         if known is not None:
-                            starts = starts[~np.isin(starts, known.to_numpy())]
+                            keys = mix(strings.prints(starts + offsets[i], length))
+                            starts = starts[~np.isin(named_places(keys, starts), known.to_numpy())]
                         np.add.at(change, starts, 1)
                         np.add.at(change, starts + length, -1)
                     gone = np.cumsum(change[:-1]) > 0
