@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableml.functions.columns import normalize_ip
+from tableml.operators.quantiles import grouped_median
 from tableml.sources.tables import load, read_botnet
 
 _NORMALIZED_CTE = r"""
@@ -43,6 +44,36 @@ def botnet_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
         F.max("hi").alias("last_reported"))
 
 
+BOTNET_FEED_VALUE_SQL = f"""
+WITH {_NORMALIZED_CTE},
+f AS (SELECT feed, ip, min(reported_at) AS seen_at FROM a WHERE ip IS NOT NULL GROUP BY feed, ip),
+g AS (SELECT feed, count(*) OVER (PARTITION BY ip) AS n_feeds,
+             (epoch_us(seen_at) - epoch_us(min(seen_at) OVER (PARTITION BY ip))) / 3.6e9 AS hours
+      FROM f)
+SELECT feed, count(*) AS n_ips, count(*) FILTER (n_feeds = 1) AS n_only,
+       count(*) FILTER (n_feeds > 1 AND hours = 0) AS n_first,
+       median(hours) FILTER (n_feeds > 1) AS median_lag_hours
+FROM g GROUP BY feed"""
+
+
+def botnet_feed_value(spark: SparkSession, base: str) -> DataFrame:
+    """What each feed adds: its addresses, those that no other feed has, shared ones
+    that none reported earlier, and the median hours by which it reports shared
+    ones after the first feed.
+
+    Reports are reduced to a feed's first one of each address before feeds are
+    compared, so an address brings at most one row for each feed together.
+    """
+    first = normalized_reports(spark, base).groupBy("ip", "feed").agg(F.min(F.unix_micros("reported_at")).alias("at"))
+    address = Window.partitionBy("ip")
+    seen = first.select("feed", (F.count("*").over(address) > 1).alias("shared"),
+                        ((F.col("at") - F.min("at").over(address)) / 3.6e9).alias("hours"))
+    counts = seen.groupBy("feed").agg(F.count("*").alias("n_ips"), F.count_if(~F.col("shared")).alias("n_only"),
+                                      F.count_if(F.col("shared") & (F.col("hours") == 0)).alias("n_first"))
+    return (counts.join(grouped_median(seen.where("shared"), ["feed"], "hours"), "feed", "left")
+            .withColumnRenamed("median", "median_lag_hours"))
+
+
 BOTNET_IP_COUNT_JOB_SQL = "SELECT count(ip) AS n_ip FROM kb_botnet"
 
 

@@ -48,6 +48,26 @@ def question_response(spark: SparkSession, base: str) -> DataFrame:
             .withColumnRenamed("median", "median_hours"))
 
 
+def tag_experts(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` users of each tag whose answers have the highest total score.
+
+    An answer counts under every tag of its question, if that is in the dump and
+    the answer names its user; without a score it counts 0.  Equal totals are in
+    order of the user ids' text.  A user's answers to one question are added up
+    before they meet the tags.
+    """
+    posts = distinct_posts(spark, base, kind=F.col("_PostTypeId"), parent=F.col("_ParentId"), user=F.col("_OwnerUserId"),
+                           score=F.coalesce(F.col("_Score").try_cast("long"), F.lit(0)), tags=tag_names("_Tags"))
+    answers = (posts.where((F.col("kind") == ANSWER) & (F.col("user") != "")).groupBy(F.col("parent").alias("id"), "user")
+               .agg(F.count("*").alias("n"), F.sum("score").alias("score")))
+    questions = posts.where(F.col("kind") == QUESTION).select("id", "tags")
+    users = (answers.join(questions, "id").select(F.explode("tags").alias("tag"), F.col("user").alias("userId"), "n", "score")
+             .groupBy("tag", "userId").agg(F.sum("n").alias("n_answers"), F.sum("score").alias("total_score")))
+    order = Window.partitionBy("tag").orderBy(F.desc("total_score"), "userId")
+    return (users.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("tag", "rank", "userId", "n_answers", "total_score"))
+
+
 def post_tag_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` words of each tag whose share of the tag's posts exceeds their
     share of all others by most.

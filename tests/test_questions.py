@@ -10,7 +10,7 @@ import pytest
 
 from tableml.operators.quantiles import grouped_median
 from tableml.plans.posts import read_posts_query
-from tableml.plans.questions import post_tag_keywords, question_response
+from tableml.plans.questions import post_tag_keywords, question_response, tag_experts
 from tableml.sources.tables import load
 
 
@@ -76,6 +76,24 @@ def test_post_tag_keywords(spark, data_root, folder):
     assert sorted(got) == sorted(want, key=lambda r: r[:2])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tag_experts(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    posts, totals = first_posts(spark, base), defaultdict(lambda: [0, 0])
+    for post in posts.values():
+        question = posts.get(post.get("ParentId"), {})
+        if post.get("PostTypeId") == "2" and question.get("PostTypeId") == "1" and post.get("OwnerUserId"):
+            for tag in tags_of(question):
+                total = totals[tag, post["OwnerUserId"]]
+                total[0], total[1] = total[0] + 1, total[1] + int(post.get("Score", 0))
+    want = []
+    for tag in {tag for tag, _ in totals}:
+        users = sorted((-score, user, n) for (t, user), (n, score) in totals.items() if t == tag)
+        want += [(tag, rank, user, n, -score) for rank, (score, user, n) in enumerate(users[:3], 1)]
+    got = [tuple(r) for r in tag_experts(spark, base, k=3).collect()]
+    assert sorted(got) == sorted(want) and len(got) > 5
+
+
 def test_grouped_median(spark):
     values = {"a": [5.0], "b": [1.0, 2.5], "c": [3.0, 3.0, 3.0, 9.0], "d": [None], None: [0.1, 0.2, 0.3, 7.0, -4.5], "e": [-1.5, 10.0, 0.0]}
     df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double").repartition(5)

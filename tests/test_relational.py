@@ -51,6 +51,7 @@ CASES = [
     (config.config_latest_by_id, config.CONFIG_LATEST_BY_ID_SQL),
     (config.config_upsert, config.CONFIG_UPSERT_SQL),
     (botnet.botnet_distinct_ips, botnet.BOTNET_DISTINCT_IPS_SQL),
+    (botnet.botnet_feed_value, botnet.BOTNET_FEED_VALUE_SQL),
     (botnet.botnet_ip_count_job, botnet.BOTNET_IP_COUNT_JOB_SQL),
     (requests.request_coverage, requests.REQUEST_COVERAGE_SQL),
     (connections.read_connections_query, connections.READ_CONNECTIONS_SQL),
