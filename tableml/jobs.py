@@ -19,8 +19,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableml.models import anomalies, backtest, classify, cluster, recommend
-from tableml.plans import catalog, ingest, similar
+from tableml.models import anomalies, backtest, classify, cluster, recommend, tags
+from tableml.plans import arrivals, catalog, ingest, similar
 from tableml.session import build_session
 from tableml.sources.folders import write_version
 from tableml.sources.tables import read_posts, read_ratings
@@ -124,6 +124,15 @@ def connection_anomalies(spark: SparkSession, tables: str) -> dict[str, DataFram
     return {"report": run.report, "flagged": run.flagged}
 
 
+def tag_suggestions(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    run = tags.tag_suggestions(spark, tables)
+    return {"suggestions": run.suggestions, "shares": run.shares}
+
+
+def daily_restatement(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    return {"days": arrivals.daily_restatement_table(spark, tables)}
+
+
 JOBS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "movie_catalog": movie_catalog,
     "ratings_ingest": ratings_ingest,
@@ -143,6 +152,8 @@ JOBS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "similar_movies": similar_movies,
     "recommendation_backtest": recommendation_backtest,
     "connection_anomalies": connection_anomalies,
+    "tag_suggestions": tag_suggestions,
+    "daily_restatement": daily_restatement,
 }
 
 

@@ -11,22 +11,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableml.models.store import kept_name, latest_model_path, save_model
+from tableml.models.store import kept_name, latest_model_path, save_model, table_location
 from tableml.models.sweep import DEFAULT_PARALLELISM, sweep
-from tableml.operators.centers import assign_to_centers, cost_at_centers
+from tableml.operators.centers import assign_to_centers, collect_centers, cost_at_centers
 from tableml.operators.partitioning import spread
 from tableml.plans.connections import connection_label_histogram
+from tableml.sources.folders import write_version
 from tableml.sources.tables import (
     CONNECTION_FEATURES,
+    WHOLESALE_VALUES,
     read_connections,
     read_labeled_vectors,
     read_wholesale_vectors,
 )
 
 SEED = 42
+PRODUCTS = WHOLESALE_VALUES[2:]  # without channel and region
 INIT_MODES = {"parallel": "k-means||", "random": "random"}
 
 
@@ -236,3 +239,28 @@ def wholesale_segments(spark: SparkSession, base: str, k: int = 8, iterations: i
 def wholesale_segment_job(spark: SparkSession, base: str) -> DataFrame:
     """Test customers with the index of their nearest fitted segment."""
     return wholesale_segments(spark, base, with_elbow=False).assignments
+
+
+def segment_profile(assigned: DataFrame) -> DataFrame:
+    """What the customers of each segment spend on each product group, against all
+    customers: mean, share of the whole spend, and lift of the mean.
+
+    Totals over all customers are added up from those of the segments.
+    """
+    spends = assigned.select("cluster", F.explode(F.arrays_zip(
+        F.array(*map(F.lit, PRODUCTS)).alias("product"),
+        F.slice("features", 3, len(PRODUCTS)).alias("spend"))).alias("s"))
+    sums = spends.groupBy("cluster", "s.product").agg(F.count("*").alias("n"), F.sum("s.spend").alias("spend"))
+    everyone = Window.partitionBy("product")
+    mean = F.col("spend") / F.col("n")
+    return sums.select("cluster", "product", "n", mean.alias("mean_spend"),
+                       F.try_divide("spend", F.sum("spend").over(everyone)).alias("spend_share"),
+                       F.try_divide(mean, F.sum("spend").over(everyone) / F.sum("n").over(everyone)).alias("lift"))
+
+
+def wholesale_segment_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Profile of the fitted segments over training and test customers alike; each
+    customer's segment is written to a table."""
+    centers, _ = collect_centers(wholesale_segments(spark, base, with_elbow=False).centers, "center", ["cluster"])
+    assigned = assign_to_centers(read_wholesale_vectors(spark, base).accepted, centers).drop("d2")
+    return segment_profile(spark.read.parquet(write_version(assigned, table_location(spark, "wholesale_segments", base))))

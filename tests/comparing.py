@@ -9,7 +9,8 @@ from datetime import date, datetime, timezone
 import duckdb
 
 TABLES = ["ratings", "movies", "post_lines", "connections", "land_cells", "wholesale",
-          "vectors", "measurements", "behavior_config", "kb_botnet", "rec_requests"]
+          "vectors", "measurements", "behavior_config", "kb_botnet", "rec_requests",
+          "rating_arrivals"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
