@@ -6,13 +6,17 @@ A segment tree over the piece's byte positions holds the smallest (rank,
 position) of the pairs that start there: its root names the next merge, and a
 merge changes three leaves, the merged pair's and those of its live
 neighbours.  The trees of many pieces are worked on at once as rows of one
-array, and each distinct piece is encoded once per worker.
+array; few or very long pieces are merged one by one, where an update ends at
+the first node that it leaves as it was.  Each distinct piece is encoded once
+per worker, as long as it remembers it.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import sys
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +34,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 NONE = np.iinfo(np.int64).max
 CELLS = 1 << 18  # leaves worked on at once
-KNOWN_PIECES = 400_000  # pieces that a worker remembers, about 100 MB
+FEW = 64  # pieces that are faster merged one by one than together
+KNOWN_BYTES = 100_000_000  # memory for the pieces that a worker remembers
 TEXTS = 256  # texts split before their new pieces are encoded together
 
 
@@ -57,6 +62,7 @@ class BytePairs:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, bits: int) -> np.ndarray:
         """The tree's value for pairs of tokens that start at position ``at``."""
@@ -103,28 +109,70 @@ class BytePairs:
         flat, ends = ids[:, :width][live].astype("<u4").tobytes(), 4 * np.cumsum(live.sum(1))
         return [flat[lo:hi] for lo, hi in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def merge_one(self, piece: bytes) -> bytes:
+        """Token ids of one piece of at least two bytes, as ``merge`` gives them."""
+        size, bits = len(piece), (len(piece) - 1).bit_length()
+        width, ranks = 1 << bits, self.ranks
+        single = self.single[np.frombuffer(piece, np.uint8)]
+        cells = np.full(2 * width, NONE)
+        cells[width:width + size - 1] = self._leaf(single[:-1], single[1:], np.arange(size - 1), bits)
+        for k in range(bits - 1, -1, -1):
+            cells[1 << k:2 << k] = cells[2 << k:4 << k].reshape(-1, 2).min(1)
+        tree = array("q", cells.tobytes())
+        after, before = array("q", range(1, size + 2)), array("q", range(-1, size))
+
+        def put(start: int, end: int) -> None:
+            """Set the leaf of ``start`` to the pair that reaches to ``end``, none if that is 0."""
+            rank = ranks.get(piece[start:end]) if end else None
+            node, value = width + start, NONE if rank is None else (rank << bits) + start
+            while node and tree[node] != value:
+                tree[node] = value
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+
+        while tree[1] != NONE:
+            at = tree[1] & (width - 1)
+            gone = after[at]
+            then, prior = after[gone], before[at]
+            after[at], before[then] = then, at
+            put(gone, 0)
+            put(at, after[then] if then < size else 0)
+            if prior >= 0:
+                put(prior, then)
+        ids, at = array("I"), 0
+        while at < size:
+            ids.append(ranks[piece[at:after[at]]])
+            at = after[at]
+        return np.frombuffer(ids, np.uint32).astype("<u4").tobytes()
+
+    def remember(self, piece: str, ids: bytes) -> None:
+        self.known[piece] = ids
+        self.known_bytes += sys.getsizeof(piece) + sys.getsizeof(ids)
+
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces that are not remembered yet."""
         by_width: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
             raw = piece.encode("utf-8")
             if raw in self.ranks:
-                self.known[piece] = self.ranks[raw].to_bytes(4, "little")
+                self.remember(piece, self.ranks[raw].to_bytes(4, "little"))
             else:
                 by_width.setdefault((len(raw) - 1).bit_length(), []).append((piece, raw))
         for bits, group in by_width.items():
             step = max(1, CELLS >> bits)
             for lo in range(0, len(group), step):
                 names, raws = zip(*group[lo:lo + step])
-                self.known.update(zip(names, self.merge(list(raws))))
+                for piece, ids in zip(names, map(self.merge_one, raws) if len(raws) < FEW else self.merge(list(raws))):
+                    self.remember(piece, ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, packed as little-endian 32-bit integers."""
         split, out = regex.compile(self.pattern).findall, []
         for lo in range(0, len(texts), TEXTS):
             pieces = [split(text or "") for text in texts[lo:lo + TEXTS]]
-            if len(self.known) > KNOWN_PIECES:
+            if self.known_bytes > KNOWN_BYTES:
                 self.known.clear()
+                self.known_bytes = 0
             self.learn(set().union(*pieces).difference(self.known))
             out += [b"".join(map(self.known.__getitem__, p)) for p in pieces]
         return out

@@ -35,6 +35,25 @@ def test_odd_texts(ranks, library):
         assert pairs.decode(ids).decode() == text
 
 
+def test_long_pieces(ranks, library):
+    """Pieces without a break: alone, and many of them merged together."""
+    rng = random.Random(5)
+    pairs = BytePairs(ranks)
+    long = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzéß", k=20_000)), "=-" * 15_000]
+    many = ["".join(rng.choices("etaoin", k=rng.randint(20, 40))) for _ in range(300)]
+    for texts in (long, many, many[:5]):
+        got = BytePairs(ranks).encode(texts)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [library.encode_ordinary(t) for t in texts]
+    raws = [t.encode() for t in many]
+    assert pairs.merge(raws) == [pairs.merge_one(raw) for raw in raws]
+
+
+def test_remembered_pieces_are_bounded(ranks, monkeypatch):
+    monkeypatch.setattr("tableml.llm.byte_pairs.KNOWN_BYTES", 1000)
+    pairs, texts = BytePairs(ranks), [f"word{i} " * 3 for i in range(2000)]
+    assert pairs.encode(texts) == BytePairs(ranks).encode(texts) and len(pairs.known) < 1500
+
+
 def test_null_clashing_and_empty(spark, ranks):
     df = spark.createDataFrame([(1, None, "x"), (1, "", None), (None, "ab", "y")], "doc_id long, text string, N_Tokens string")
     got = decode_tokens(encode_texts(df, ranks), ranks)
