@@ -35,7 +35,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 NONE = np.iinfo(np.int64).max
 CELLS = 1 << 18  # leaves worked on at once
 FEW = 64  # pieces that are faster merged one by one than together
-KNOWN_BYTES = 100_000_000  # memory for the pieces that a worker remembers
+KNOWN_BYTES = 60_000_000  # memory for the pieces that a worker remembers
 TEXTS = 256  # texts split before their new pieces are encoded together
 
 
@@ -147,7 +147,7 @@ class BytePairs:
 
     def remember(self, piece: str, ids: bytes) -> None:
         self.known[piece] = ids
-        self.known_bytes += sys.getsizeof(piece) + sys.getsizeof(ids)
+        self.known_bytes += sys.getsizeof(piece) + sys.getsizeof(ids) + 100  # the entry itself
 
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces that are not remembered yet."""
