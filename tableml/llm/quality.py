@@ -119,7 +119,7 @@ def _training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
 
     known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("double").alias("label"))
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(describe, "id long, statistics array<double>").join(known.where("label is not null"), "id")
+            .mapInArrow(describe, "id long, statistics array<double>").join(known.where("label IN (0, 1)"), "id")
             .select((F.pmod(F.xxhash64("id"), F.lit(4)) == 0).alias("aside"), "label", "statistics"))
 
 
@@ -128,7 +128,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Learn from every document whose id has a label of 0 or 1.
 
     A quarter of them, by a hash of the id, is kept aside for the calibration.
-    Null labels and labels without a document are ignored; rows that repeat an
+    Other labels and labels without a document are ignored; rows that repeat an
     id count each.  Without any label every score is 0.5.
     """
     checkpoint_root(docs.sparkSession)

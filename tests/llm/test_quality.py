@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tableml.llm.quality import STATISTICS, document_quality, fit_quality, isotonic, score_quality, text_statistics
+from tableml.llm.quality import FEATURES, RIDGE, STATISTICS, document_quality, fit_quality, isotonic, score_quality, text_statistics
 
 
 def test_statistics():
@@ -30,6 +31,22 @@ def test_without_labels_and_with_odd_rows(spark):
     assert score_quality(docs.limit(0), model).count() == 0
 
 
+def test_weights_equal_a_direct_solution(spark):
+    """Sums of partitions against least squares over all rows at once; labels other than 0 and 1 don't count."""
+    rng = np.random.default_rng(2)
+    rows = [(i, " ".join(rng.choice(["a", "Bc,", "def", "1 |", "ghij."], rng.integers(0, 30)))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    label = {i: float(i % 3 == 0) for i, _ in rows}
+    marks = [(i, 5.0 if i % 10 == 7 else None if i % 10 == 8 else y) for i, y in label.items()]
+    model = fit_quality(docs, spark.createDataFrame(marks, "doc_id long, quality double"))
+    learnt = [r for r in docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(4)) != 0).collect() if r.doc_id % 10 not in (7, 8)]
+    z = model.fourier(text_statistics(pa.array([r.text for r in learnt])))
+    # The penalty as rows of its own; the constant has none.
+    penalty = np.sqrt(RIDGE * len(z)) * np.eye(FEATURES + 1)[:-1]
+    y = np.concatenate([[label[r.doc_id] for r in learnt], np.zeros(FEATURES)])
+    assert np.allclose(model.weights, np.linalg.lstsq(np.vstack([z, penalty]), y, rcond=None)[0], atol=1e-6)
+
+
 @pytest.mark.parametrize("folder,least", [("sf0.1", 0.93), ("odd", 0.85)])
 def test_held_out_accuracy(spark, data_root, folder, least):
     path = f"{data_root}/{folder}"
