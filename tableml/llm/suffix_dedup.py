@@ -8,9 +8,10 @@ form a run.
 
 The index is sharded by anchor, and each shard is a logarithmic family of
 suffix arrays: every new batch of texts brings a sorted array, which is scanned
-against the levels there are and merged with those that are not larger, so that
-sizes grow geometrically and an entry moves only a logarithmic number of times.
-Of equal entries a merge keeps the one that stands first in the corpus.
+against the levels there are.  Of a match the level keeps the place that stands
+first in the corpus; the rest of the batch is merged with the levels that are not
+larger, so that sizes grow geometrically and an entry moves only a logarithmic
+number of times.
 
 Runs that match an earlier run as a whole are settled by that.  Runs that share
 only their anchor with others match in part; their strings are indexed one by
@@ -20,6 +21,7 @@ one in a second family.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,32 +37,51 @@ _ODD = 0x9E3779B97F4A7C15
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+ENTRY = np.dtype([("key", "<u8"), ("detail", "<u8"), ("id", "<i8"), ("start", "<i4")])
+
+
 class SuffixLevels:
-    """A family of arrays of (key, detail, id, start), each sorted and at least
-    twice as large as the next."""
+    """A family of arrays of entries, each sorted by ``detail``, which no two
+    share, and at least twice as large as the next."""
 
     def __init__(self) -> None:
         self.levels: list[np.ndarray] = []
 
     def add(self, batch: np.ndarray) -> None:
+        """Scans ``batch``, sorted as ``first_places`` does, against every level.
+        Of a match the earlier place stays, in its level; what matches nothing
+        becomes a level, together with those that are not larger."""
+        for level in self.levels:
+            at, found = _matches(level, batch)
+            here, there = batch[found], level[at[found]]
+            earlier = (here["id"] < there["id"]) | ((here["id"] == there["id"]) & (here["start"] < there["start"]))
+            level[at[found][earlier]] = here[earlier]
+            batch = batch[~found]
         while self.levels and len(self.levels[-1]) < 2 * len(batch):
-            batch = first_places(np.concatenate([self.levels.pop(), batch]))
-        self.levels.append(batch)
+            batch = _woven(self.levels.pop(), batch)
+        if len(batch):
+            self.levels.append(batch)
 
     def merged(self) -> np.ndarray:
-        return first_places(np.concatenate(self.levels)) if self.levels else np.zeros(0, ENTRY)
+        return reduce(_woven, reversed(self.levels), np.zeros(0, ENTRY))
 
 
-ENTRY = np.dtype([("key", "<u8"), ("detail", "<u8"), ("id", "<i8"), ("start", "<i4")])
+def _matches(level: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each entry of ``batch`` stands or would stand in ``level``, and whether it does."""
+    names = np.ascontiguousarray(level["detail"])
+    at = np.searchsorted(names, batch["detail"])
+    return at, names[np.minimum(at, len(names) - 1)] == batch["detail"]
+
+
+def _woven(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Two sorted arrays without common entries as one."""
+    return np.insert(a, np.searchsorted(a["detail"], b["detail"]), b)
 
 
 def first_places(entries: np.ndarray) -> np.ndarray:
-    """Sorted by key and detail; of equal ones the first place only."""
-    entries = entries[np.lexsort((entries["start"], entries["id"], entries["detail"], entries["key"]))]
-    if len(entries):
-        new = (entries["key"][1:] != entries["key"][:-1]) | (entries["detail"][1:] != entries["detail"][:-1])
-        entries = entries[np.concatenate([[True], new])]
-    return entries
+    """Sorted by detail; of equal ones the first place only."""
+    entries = entries[np.lexsort((entries["start"], entries["id"], entries["detail"]))]
+    return entries[np.append(True, entries["detail"][1:] != entries["detail"][:-1])] if len(entries) else entries
 
 
 def _packed(entries: np.ndarray) -> bytes:
@@ -141,16 +162,17 @@ def _indexed(entries: DataFrame, shards: int, keep: Callable[[np.ndarray], dict]
     return entries.repartition(shards, "shard").mapInArrow(run, schema)
 
 
-def _dealt(entries: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    """A batch's sorted array, cut by shard."""
+def _dealt(entries: list[np.ndarray], shards: int, by: str) -> pa.RecordBatch:
+    """A batch's entries, cut by shard."""
     merged = first_places(np.concatenate([*entries, np.zeros(0, ENTRY)]))
-    cuts = np.searchsorted(merged["key"], np.array([(k << 64) // shards for k in range(1, shards)], np.uint64))
+    merged = merged[np.argsort(merged[by])]
+    cuts = np.searchsorted(merged[by], np.array([(k << 64) // shards for k in range(1, shards)], np.uint64))
     return pa.RecordBatch.from_pydict({"shard": pa.array(range(shards), pa.int32()),
                                        "data": pa.array(map(_packed, np.split(merged, cuts)), pa.binary())})
 
 
 def _entries(key, detail, ids, start) -> np.ndarray:
-    out = np.empty(len(key), ENTRY)
+    out = np.empty(len(detail), ENTRY)
     out["key"], out["detail"], out["id"], out["start"] = key, detail, ids, start
     return out
 
@@ -180,12 +202,12 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
                 begins, ends, anchors, row = strings.suspects(sketch.value)
                 # Anchors only bring runs together, so six of their bytes are enough.
                 found.append(_entries(anchors & ~np.uint64(0xFFFF), strings.whole(begins, ends), ids[first + row], begins - offsets[row]))
-            yield _dealt(found, shards)
+            yield _dealt(found, shards, "key")
 
     def open_runs(entries: np.ndarray) -> dict:
         """Runs that stand first, named as odd ones if their anchor has others."""
-        same = entries["key"][1:] == entries["key"][:-1]
-        shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+        _, anchor, runs = np.unique(entries["key"], return_inverse=True, return_counts=True)
+        shared = runs[anchor] > 1
         return {"_id": entries["id"], "_run": named_places(entries["detail"] << np.uint64(1) | shared.astype(np.uint64), entries["start"])}
 
     firsts = (_indexed(usable.mapInArrow(runs, "shard int, data binary"), shards, open_runs, "_id long, _run long")
@@ -214,15 +236,18 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
 
     def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("_runs").is_valid())
             ids, found = batch.column(key).cast(pa.int64()).fill_null(0).to_numpy(), []
             for first, _, offsets, strings, begins, ends, _, state in row_runs(batch):
                 starts = _each(begins[state == 1], ends[state == 1])
                 row = np.searchsorted(offsets, starts, "right") - 1
-                found.append(_entries(mix(strings.prints(starts, length)), 0, ids[first + row], starts - offsets[row]))
-            yield _dealt(found, shards)
+                found.append(_entries(0, mix(strings.prints(starts, length)), ids[first + row], starts - offsets[row]))
+            yield _dealt(found, shards, "detail")
 
-    single = (_indexed(joined.where(F.col("_runs").isNotNull()).mapInArrow(single_strings, "shard int, data binary"), shards,
-                       lambda e: {"_id": e["id"], "_start": named_places(e["key"], e["start"])}, "_id long, _start long")
+    # Rows without runs are left out inside the task: with a condition in the plan,
+    # the texts would be shuffled once more for it.
+    single = (_indexed(joined.mapInArrow(single_strings, "shard int, data binary"), shards,
+                       lambda e: {"_id": e["id"], "_start": named_places(e["detail"], e["start"])}, "_id long, _start long")
               .groupBy("_id").agg(F.collect_list("_start").alias("_starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from tableml.llm.suffix_dedup import ENTRY, SuffixLevels, byte_dedup_digests, drop_repeated_bytes
+from tableml.llm.suffix_dedup import ENTRY, SuffixLevels, byte_dedup_digests, drop_repeated_bytes, first_places
 
 
 def expected(rows, length=100):
@@ -45,14 +45,18 @@ def test_rows_without_id_repeated_rows_and_empty_table(spark):
     assert drop_repeated_bytes(df.limit(0)).count() == 0
 
 
-def test_levels_grow_geometrically():
-    rng, family = np.random.default_rng(1), SuffixLevels()
-    for i in range(50):
+def test_levels_grow_geometrically_and_keep_first_places():
+    rng, family, first = np.random.default_rng(1), SuffixLevels(), {}
+    for _ in range(50):
         batch = np.zeros(100, ENTRY)
-        batch["key"], batch["id"] = np.sort(rng.choice(10_000, 100, replace=False)), i
-        family.add(batch)
+        batch["detail"], batch["id"], batch["start"] = rng.integers(0, 2000, 100), rng.integers(-9, 9, 100), rng.integers(0, 99, 100)
+        for e in batch:
+            place = int(e["id"]), int(e["start"])
+            first[int(e["detail"])] = min(first.get(int(e["detail"]), place), place)
+        family.add(first_places(batch))
         assert all(len(a) >= 2 * len(b) for a, b in zip(family.levels, family.levels[1:]))
-    assert len(family.merged()) == len(np.unique(family.merged()["key"]))
+    merged = family.merged()
+    assert [(int(e["detail"]), (int(e["id"]), int(e["start"]))) for e in merged] == sorted(first.items())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
