@@ -3,13 +3,13 @@
 Vectors are scaled to length one and turned by one random rotation, after
 which a vector's signs alone estimate its inner products without bias.  With
 each vector's signs go two scalars: its length, and how well the signs agree
-with it, which corrects the estimate and bounds its error.  A candidate is
-compared in full only where its upper bound reaches what enough others
-surpass for certain.
+with it, which corrects the estimate and bounds its error.  Queries are turned
+too and rounded to a few bits for each dimension, so that an estimate is a count
+of common bits.
 
-Queries meet all other vectors in blocks of bounded size: every block of
-candidates is sent to every block of queries, and only each query's best few
-of a block go on.
+Only codes and scalars meet the queries, in blocks of bounded size.  A candidate
+stays where its upper bound reaches what enough others surpass for certain, and
+full vectors are fetched for those that stay.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ NEAREST = 20
 CANDIDATES, QUERIES = 4096, 1024  # vectors in a block of each
 # Width of the error bound in standard deviations of the estimate.
 CONFIDENCE = 3.0
+PLANES = 6  # bits to which each dimension of a query is rounded
 
 
 def rotation(dim: int) -> np.ndarray:
@@ -35,47 +36,57 @@ def rotation(dim: int) -> np.ndarray:
     return (q * np.sign(np.diag(r))).astype(np.float32)
 
 
+def packed(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as 64-bit words, the last one filled up with zeros."""
+    out = np.zeros((len(bits), -(-bits.shape[1] // 64) * 8), np.uint8)
+    found = np.packbits(bits, axis=1)
+    out[:, :found.shape[1]] = found
+    return out.view(np.uint64)
+
+
 def sign_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs, lengths and agreement of each vector with its signs."""
-    length = np.linalg.norm(vectors.astype(np.float64), axis=1)
+    length = np.linalg.norm(vectors, axis=1)
     turned = (vectors / length[:, None]).astype(np.float32) @ rotation(vectors.shape[1])
     agreement = np.abs(turned).sum(1) / np.sqrt(np.float32(vectors.shape[1]))
-    return np.packbits(turned > 0, axis=1), length, agreement
-
-
-def bounds(codes: np.ndarray, length: np.ndarray, agreement: np.ndarray, queries: np.ndarray
-           ) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper bounds of the inner products, candidates by queries."""
-    dim = queries.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=dim).astype(np.float32) * 2 - 1
-    estimate = signs @ (queries.astype(np.float32) @ rotation(dim)).T
-    estimate *= (length / (agreement * np.sqrt(dim))).astype(np.float32)[:, None]
-    spread = CONFIDENCE * np.sqrt(np.maximum(1 - agreement**2, 0) / max(dim - 1, 1)) / agreement
-    error = np.outer(length * spread, np.linalg.norm(queries, axis=1)).astype(np.float32)
-    return estimate - error, estimate + error
-
-
-def _block_search(ids, vectors, codes, length, agreement, query_ids, queries, k):
-    """Query, id and inner product of each query's best ``k`` in one block."""
-    low, high = bounds(codes, length, agreement, queries)
-    low[ids[:, None] == query_ids] = -np.inf
-    floor = np.partition(low, len(ids) - k, axis=0)[-k] if len(ids) > k else np.full(len(queries), -np.inf)
-    found = []
-    for j, query in enumerate(queries):
-        at = np.flatnonzero((high[:, j] >= floor[j]) & (ids != query_ids[j]))
-        score = (vectors[at] * query).sum(1)
-        best = np.lexsort((ids[at], -score))[:k]
-        found.append((np.full(len(best), query_ids[j]), ids[at][best], score[best]))
-    return [np.concatenate(x) for x in zip(*found)]
-
-
-def _matrix(batch: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of the rows that take part."""
-    rows = [(i, v) for i, v in zip(*(c.to_pylist() for c in batch.columns))
-            if i is not None and v is not None and len(v) == dim and None not in v]
-    ids, vectors = np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.float64).reshape(-1, dim)
-    good = np.isfinite(vectors).all(1) & vectors.any(1)
-    return ids[good], vectors[good]
+    return packed(turned > 0), length, agreement.astype(np.float64)
+
+
+class TurnedQueries:
+    """Queries of length one, turned and rounded to ``PLANES`` bits for each dimension."""
+
+    def __init__(self, queries: np.ndarray):
+        self.dim = queries.shape[1]
+        turned = (queries / np.linalg.norm(queries, axis=1)[:, None]).astype(np.float32) @ rotation(self.dim)
+        self.low = turned.min(1)
+        self.step = np.maximum((turned.max(1) - self.low) / ((1 << PLANES) - 1), np.float32(1e-12))
+        levels = np.rint((turned - self.low[:, None]) / self.step[:, None]).astype(np.uint8)
+        rounded = self.low[:, None] + levels * self.step[:, None]
+        self.total = rounded.sum(1)
+        self.rest = np.linalg.norm(turned - rounded, axis=1)
+        self.planes = [packed(levels >> k & 1) for k in range(PLANES)]
+
+    def bounds(self, codes: np.ndarray, length: np.ndarray, agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds of the inner products, queries by candidates."""
+        common = np.zeros((len(self.low), len(codes)), np.int32)
+        for k, plane in enumerate(self.planes):
+            for word in range(codes.shape[1]):
+                common += np.bitwise_count(plane[:, word, None] & codes[:, word]).astype(np.int32) << k
+        ones = np.bitwise_count(codes).sum(1).astype(np.float32)
+        # Signs are +1 and -1: twice the sum over positive ones, less the sum over all.
+        estimate = 2 * (self.low[:, None] * ones + self.step[:, None] * common.astype(np.float32)) - self.total[:, None]
+        estimate *= (length / (agreement * np.sqrt(self.dim))).astype(np.float32)
+        spread = CONFIDENCE / np.sqrt(max(self.dim - 1, 1)) / agreement * length
+        error = np.sqrt(np.maximum(1 - agreement**2, 0) + self.rest[:, None]**2).astype(np.float32) * spread.astype(np.float32)
+        return estimate - error, estimate + error
+
+
+def _kth_largest(low: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(low, low.shape[1] - k, axis=1)[:, -k] if low.shape[1] >= k else np.full(len(low), -np.inf, np.float32)
+
+
+def _matrix(column: pa.Array, dim: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST, id_col: str = "vec_id",
@@ -87,47 +98,69 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST, i
     neighbour is missed.  Vectors that are null, zero, hold null or non-finite
     values, or are not as wide as most take no part, nor do rows without an id.
     A query's own id is never its neighbour; rows that repeat another id are
-    neighbours each.  Other columns are ignored.
+    neighbours each, and of queries with one id the smallest vector asks.  Other
+    columns are ignored.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), is_query.alias("q"))
-    dim, asked = rows.where("v is not null").agg(F.mode(F.size("v")), F.count_if("q")).first()
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
+                          is_query.alias("q")).where("id is not null and v is not null")
+    dim, asked = rows.agg(F.mode(F.size("v")), F.count_if("q")).first()
     dim, blocks = dim or 1, max(1, -(-asked // QUERIES))
+    rows = rows.where((F.size("v") == dim) & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+                      & F.exists("v", lambda x: x != 0))
+    asking = rows.where("q").groupBy("id").agg(F.min("v").alias("v"))
 
     def pack_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, full = _matrix(batch, dim)
-            for lo in range(0, len(ids), CANDIDATES):
-                part = slice(lo, lo + CANDIDATES)
-                codes, length, agreement = sign_codes(full[part])
-                yield pa.RecordBatch.from_pydict({"ids": [ids[part].tobytes()], "vectors": [full[part].tobytes()],
-                                                  "codes": [codes.tobytes()], "length": [length.tobytes()],
-                                                  "agreement": [agreement.tobytes()]})
+            for lo in range(0, batch.num_rows, CANDIDATES):
+                part = batch.slice(lo, CANDIDATES)
+                codes, length, agreement = sign_codes(_matrix(part.column(1), dim))
+                yield pa.RecordBatch.from_pydict({"ids": [part.column(0).to_numpy().tobytes()], "codes": [codes.tobytes()],
+                                                  "length": [length.tobytes()], "agreement": [agreement.tobytes()]})
 
     def pack_queries(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        ids, full = _matrix(table.select(["id", "v"]).combine_chunks().to_batches()[0], dim)
-        ids, once = np.unique(ids, return_index=True)
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "query_ids": [ids.tobytes()],
-                         "queries": [full[once].tobytes()]})
+        table = table.combine_chunks()
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "query_ids": [table["id"].to_numpy().tobytes()],
+                         "queries": [_matrix(table["v"].chunk(0), dim).tobytes()]})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = query_ids = turned = best = None
         for batch in batches:
             for row in range(batch.num_rows):
                 raw = {n: batch.column(n)[row].as_buffer() for n in batch.schema.names if n != "block"}
-                ids, query_ids = np.frombuffer(raw["ids"], np.int64), np.frombuffer(raw["query_ids"], np.int64)
-                if not len(query_ids):
-                    continue
-                query, near, score = _block_search(
-                    ids, np.frombuffer(raw["vectors"]).reshape(-1, dim),
-                    np.frombuffer(raw["codes"], np.uint8).reshape(len(ids), -1), np.frombuffer(raw["length"]),
-                    np.frombuffer(raw["agreement"], np.float32), query_ids, np.frombuffer(raw["queries"]).reshape(-1, dim), k)
-                yield pa.RecordBatch.from_pydict({"query_id": query, "vec_id": near, "score": score})
-
-    candidates = (rows.select("id", "v")
-                  .mapInArrow(pack_candidates, "ids binary, vectors binary, codes binary, length binary, agreement binary")
+                if batch.column("block")[row].as_py() != known:
+                    known = batch.column("block")[row].as_py()
+                    query_ids = np.frombuffer(raw["query_ids"], np.int64)
+                    turned = TurnedQueries(np.frombuffer(raw["queries"]).reshape(-1, dim))
+                    best = np.zeros((len(query_ids), 0), np.float32)
+                ids = np.frombuffer(raw["ids"], np.int64)
+                low, high = turned.bounds(np.frombuffer(raw["codes"], np.uint64).reshape(len(ids), -1),
+                                          np.frombuffer(raw["length"]), np.frombuffer(raw["agreement"]))
+                own = query_ids[:, None] == ids
+                low[own], high[own] = -np.inf, -np.inf
+                # The k largest lower bounds of all blocks so far.
+                best = np.concatenate([best, low], axis=1)
+                best = np.partition(best, best.shape[1] - k, axis=1)[:, -k:] if best.shape[1] > k else best
+                query, at = np.nonzero((high >= _kth_largest(best, k)[:, None]) & ~own)
+                yield pa.RecordBatch.from_pydict({"query_id": query_ids[query], "vec_id": ids[at],
+                                                  "low": low[query, at], "high": high[query, at]})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            products = (_matrix(batch.column("v"), dim) * _matrix(batch.column("asked"), dim)).sum(1)
+            yield pa.RecordBatch.from_pydict({"query_id": batch.column("query_id"), "vec_id": batch.column("vec_id"), "score": products})
+
+    candidates = (rows.select("id", "v").mapInArrow(pack_candidates, "ids binary, codes binary, length binary, agreement binary")
                   .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    queries = (rows.where("q").select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
+    queries = (asking.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
                .groupBy("block").applyInArrow(pack_queries, "block int, query_ids binary, queries binary"))
-    found = candidates.join(queries, "block").mapInArrow(search, "query_id long, vec_id long, score double")
+    near = candidates.join(queries, "block").mapInArrow(search, "query_id long, vec_id long, low float, high float")
+    surest = Window.partitionBy("query_id").orderBy(F.desc("low"))
+    floor = (near.withColumn("place", F.row_number().over(surest)).where(F.col("place") <= k)
+             .groupBy("query_id").agg(F.when(F.count("*") == k, F.min("low")).alias("floor")))
+    pairs = (near.join(floor, "query_id").where("floor is null or high >= floor").select("query_id", "vec_id").distinct())
+    found = (pairs.join(rows.select(F.col("id").alias("vec_id"), "v"), "vec_id")
+             .join(asking.select(F.col("id").alias("query_id"), F.col("v").alias("asked")), "query_id")
+             .mapInArrow(score, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
