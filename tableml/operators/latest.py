@@ -35,6 +35,7 @@ def newest_per_key(df: DataFrame, keys: Sequence[str],
 
 
 _OLDEST = -(2 ** 63)
+ROWS_PER_PART = 1 << 20  # ratings whose pairs one task holds in memory
 
 
 def latest_ratings(valid: DataFrame) -> DataFrame:
@@ -48,9 +49,13 @@ def latest_ratings(valid: DataFrame) -> DataFrame:
     primitive buffers run in the same stage: the largest rating per (pair,
     ts), and per pair the rating at the largest ts, with NULL ts mapped
     below every instant.  No sort is needed, unlike a ``max`` over a struct.
+
+    Rows are counted first: where the session's shuffle parts would be too large,
+    there are more, so that what a task holds does not grow with the table.
     """
+    width, parts = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-valid.count() // ROWS_PER_PART)
     per_instant = (valid.select("userId", "movieId", "rating", "ts")
-                   .repartition("userId", "movieId")
+                   .repartition(*([parts] if parts > width else []), "userId", "movieId")
                    .groupBy("userId", "movieId", "ts").agg(F.max("rating").alias("r")))
     instant = F.coalesce(F.unix_micros("ts"), F.lit(_OLDEST))
     return per_instant.groupBy("userId", "movieId").agg(

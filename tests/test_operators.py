@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tableml.functions.columns import clamp, normalize_ip, utc_day
 from tableml.functions.text import tag_label, tokenize
 from tableml.models.recommend import dense_index, encode_ids
+from tableml.operators import latest
 from tableml.operators.latest import latest_config, latest_ratings
 from tableml.operators.metrics import (
     area_under_roc,
@@ -209,3 +210,12 @@ def test_nearest_center_scan_matches_arithmetic(spark):
     for a, b in zip(scan, inline):
         assert a.s.cluster == b.s.cluster and a.s.d2 == pytest.approx(b.s.d2)
     assert scan[-1].s.cluster == 3
+
+
+def test_large_rating_tables_are_cut_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_PART", 10)
+    df = spark.range(300).select((F.col("id") % 90).alias("userId"), (F.col("id") % 3).alias("movieId"),
+                                 F.lit(3.0).alias("rating"), F.timestamp_seconds("id").alias("ts"))
+    current = latest_ratings(df)
+    assert current.rdd.getNumPartitions() == 30
+    assert current.count() == 90
