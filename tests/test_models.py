@@ -260,3 +260,9 @@ def test_wide_ids_round_trip_through_the_kept_model(spark, data_root):
     scored = recommend.score_pairs(pairs.unionByName(unknown), model, enc).collect()
     assert all(r.prediction is not None for r in scored if r.userId != 1)
     assert [r.prediction for r in scored if r.userId == 1] == [None]
+
+
+def test_factorisations_drop_shuffle_files_in_every_iteration(spark):
+    # Spark removes those of earlier iterations when it checkpoints factors.
+    assert recommend._als(2, 3, 0.1).getCheckpointInterval() == 1
+    assert spark.sparkContext.getCheckpointDir()
