@@ -25,6 +25,7 @@ from tableml.operators.metrics import (
     squared_error_table,
 )
 from tableml.operators.sampling import bernoulli_sample, hash_split, split_column
+from tableml.operators.top_products import top_products
 
 T1 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 T2 = datetime(2024, 1, 2, tzinfo=timezone.utc)
@@ -219,3 +220,16 @@ def test_large_rating_tables_are_cut_into_more_parts(spark, monkeypatch):
     current = latest_ratings(df)
     assert current.rdd.getNumPartitions() == 30
     assert current.count() == 90
+
+
+@pytest.mark.parametrize("per_part", [1 << 20, 40])
+def test_largest_products_are_exact_and_ties_go_to_the_lower_item(spark, monkeypatch, per_part):
+    monkeypatch.setattr("tableml.operators.top_products.ITEMS_PER_PART", per_part)
+    rng = random.Random(3)
+    users = [(u, [float(rng.randint(-3, 3)) for _ in range(3)], 1 + u % 7 if u else 1000) for u in range(40)]
+    items = [(i, [float(rng.randint(-3, 3)) for _ in range(3)]) for i in range(100)]
+    found = top_products(spark.createDataFrame(users, "user long, features array<float>, n long"),
+                         spark.createDataFrame(items, "item long, features array<float>"), len(users), len(items))
+    want = {(u, place, i, -score) for u, f, n in users for place, (score, i) in enumerate(
+        sorted((-sum(a * b for a, b in zip(f, g)), i) for i, g in items)[:n], 1)}
+    assert {tuple(r) for r in found.select("user", "rank", "item", "score").collect()} == want
