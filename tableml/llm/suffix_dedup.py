@@ -33,6 +33,8 @@ from tableml.llm.passage_dedup import named_places, repeats, repetition_sketch,
 from tableml.llm.spans import mix, text_slices
 
 LENGTH = 100
+SHARD_BYTES = 1 << 24  # of text whose entries one shard holds in memory
+PIECE = 1 << 20  # entries that are packed at a time
 _ODD = 0x9E3779B97F4A7C15
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -189,9 +191,11 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
     id lose nothing and make nothing repeated; of rows that share an
     id, none is earlier than another's same place.  Columns named like those added are replaced.
     """
-    spark, shards = docs.sparkSession, shuffle_width(docs.sparkSession)
+    spark = docs.sparkSession
     usable = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
               .where("id is not null and text is not null"))
+    size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(shuffle_width(spark), -(-size // SHARD_BYTES))
     sketch = spark.sparkContext.broadcast(repetition_sketch(usable, lambda d, o: _Strings(d, o, length).anchors))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,6 +206,9 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
                 begins, ends, anchors, row = strings.suspects(sketch.value)
                 # Anchors only bring runs together, so six of their bytes are enough.
                 found.append(_entries(anchors & ~np.uint64(0xFFFF), strings.whole(begins, ends), ids[first + row], begins - offsets[row]))
+                if sum(map(len, found)) >= PIECE:
+                    yield _dealt(found, shards, "key")
+                    found = []
             yield _dealt(found, shards, "key")
 
     def open_runs(entries: np.ndarray) -> dict:
@@ -242,6 +249,9 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
                 starts = _each(begins[state == 1], ends[state == 1])
                 row = np.searchsorted(offsets, starts, "right") - 1
                 found.append(_entries(0, mix(strings.prints(starts, length)), ids[first + row], starts - offsets[row]))
+                if sum(map(len, found)) >= PIECE:
+                    yield _dealt(found, shards, "detail")
+                    found = []
             yield _dealt(found, shards, "detail")
 
     # Rows without runs are left out inside the task: with a condition in the plan,

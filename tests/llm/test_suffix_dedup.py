@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -65,3 +66,17 @@ def test_whole_table(spark, data_root, folder):
     rows = [tuple(r) for r in spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text").collect()]
     got = {r.doc_id: tuple(r)[1:] for r in byte_dedup_digests(spark, path).collect()}
     assert got == expected(rows)
+
+
+def test_shards_follow_the_size_of_the_texts(spark, monkeypatch, capsys):
+    monkeypatch.setattr("tableml.llm.suffix_dedup.SHARD_BYTES", 400)
+    monkeypatch.setattr("tableml.llm.suffix_dedup.PIECE", 1)
+    rng = random.Random(8)
+    base = "".join(rng.choice("abcd ") for _ in range(900))
+    rows = [(k, base[k * 40:k * 40 + 500] + str(k)) for k in range(20)]
+    found = drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+    found.explain()
+    shards = re.findall(r"hashpartitioning\(shard#\d+, (\d+)\)", capsys.readouterr().out)
+    assert shards and {int(n) for n in shards} == {-(-sum(len(t) for _, t in rows) // 400)}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found.collect()}
+    assert got == expected(rows)
