@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from datetime import datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from tableml.operators.metrics import (
     squared_error_table,
 )
 from tableml.operators.sampling import bernoulli_sample, hash_split, split_column
-from tableml.operators.top_products import top_products
+from tableml.operators.top_products import Boxes, best_of, top_products
 
 T1 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 T2 = datetime(2024, 1, 2, tzinfo=timezone.utc)
@@ -233,3 +234,17 @@ def test_largest_products_are_exact_and_ties_go_to_the_lower_item(spark, monkeyp
     want = {(u, place, i, -score) for u, f, n in users for place, (score, i) in enumerate(
         sorted((-sum(a * b for a, b in zip(f, g)), i) for i, g in items)[:n], 1)}
     assert {tuple(r) for r in found.select("user", "rank", "item", "score").collect()} == want
+
+
+def test_lists_of_few_users_leave_most_boxes_of_items_out():
+    # Made-up factors: most items are short and lie in a few directions.
+    rng = np.random.default_rng(5)
+    items = rng.normal(size=(8, 6))[rng.integers(0, 8, 50_000)] * rng.pareto(2, 50_000)[:, None]
+    users, boxes = np.append(rng.normal(size=(40, 6)), np.zeros((1, 6)), axis=0), Boxes(items, rng.permutation(50_000))
+    row, col, score, place = best_of(users, boxes, 9)
+    products = users @ boxes.items.T
+    want = [boxes.ids[np.lexsort((boxes.ids, -p))[:9]].tolist() for p in products]
+    assert boxes.ids[col].reshape(41, 9).tolist() == want and place.tolist() == list(range(9)) * 41
+    turned, worst = (users[:40] @ boxes.axes).T, score.reshape(41, 9)[:40, -1]
+    bounds = boxes.high @ np.maximum(turned, 0) + boxes.low @ np.minimum(turned, 0)
+    assert (bounds >= worst).mean() < 0.2
