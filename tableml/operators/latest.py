@@ -51,11 +51,13 @@ def latest_ratings(valid: DataFrame) -> DataFrame:
     below every instant.  No sort is needed, unlike a ``max`` over a struct.
 
     Rows are counted first: where the session's shuffle parts would be too large,
-    there are more, so that what a task holds does not grow with the table.
+    there are more, so that what a task holds does not grow with the table.  The
+    parts of a large table are named by number, or adaptive execution would merge
+    them by their size on disk, which is far below that in memory.
     """
     width, parts = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-valid.count() // ROWS_PER_PART)
     per_instant = (valid.select("userId", "movieId", "rating", "ts")
-                   .repartition(*([parts] if parts > width else []), "userId", "movieId")
+                   .repartition(*([max(parts, width)] if parts > 1 else []), "userId", "movieId")
                    .groupBy("userId", "movieId", "ts").agg(F.max("rating").alias("r")))
     instant = F.coalesce(F.unix_micros("ts"), F.lit(_OLDEST))
     return per_instant.groupBy("userId", "movieId").agg(

@@ -27,6 +27,7 @@ from tableml.operators.metrics import (
 )
 from tableml.operators.sampling import bernoulli_sample, hash_split, split_column
 from tableml.operators.top_products import Boxes, best_of, top_products
+from tableml.plans import approx, ratings
 
 T1 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 T2 = datetime(2024, 1, 2, tzinfo=timezone.utc)
@@ -223,6 +224,14 @@ def test_large_rating_tables_are_cut_into_more_parts(spark, monkeypatch):
     assert current.count() == 90
 
 
+@pytest.mark.parametrize("query", [ratings.genre_rating_stats])
+def test_parts_of_current_ratings_are_not_merged(spark, sf0001, monkeypatch, query):
+    monkeypatch.setattr(latest, "ROWS_PER_PART", 2000)
+    result = query(spark, sf0001)
+    result.collect()
+    assert "REPARTITION_BY_NUM" in result._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("per_part", [1 << 20, 40])
 def test_largest_products_are_exact_and_ties_go_to_the_lower_item(spark, monkeypatch, per_part):
     monkeypatch.setattr("tableml.operators.top_products.ITEMS_PER_PART", per_part)
