@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tableml.models.store import table_location
 from tableml.operators.latest import latest_ratings
+from tableml.operators.partitioning import shuffle_parts
 from tableml.sources.folders import write_version
 from tableml.sources.tables import read_valid_ratings
 
 LIKED_ABOVE = 2.5
 CHUNK = 256  # movies of one user that are paired with as many at a time
+PAIRS_PER_PART = 1 << 23  # pairs of one user's movies that one task makes, or counts
 
 SIMILAR_MOVIES_SQL = """
 WITH latest AS (
@@ -30,32 +32,42 @@ SELECT * FROM (
          other AS similar_movieId, n_common, similarity FROM scored) WHERE rank <= 10"""
 
 
-def common_users(liked: DataFrame, chunk: int = CHUNK) -> DataFrame:
+def pair_parts(ratings: DataFrame) -> int:
+    """Parts that keep the pairs of movies liked by one user within a task's memory."""
+    n = F.count("*").cast("double")
+    sizes = ratings.where(F.col("rating") > LIKED_ABOVE).groupBy("userId").agg((n * (n - 1) / 2).alias("pairs"))
+    return int((sizes.agg(F.sum("pairs")).first()[0] or 0) // PAIRS_PER_PART) + 1
+
+
+def common_users(liked: DataFrame, chunk: int = CHUNK, parts: int = 1) -> DataFrame:
     """``a, b, n_common`` with a < b: users who like both movies.
 
     A user's movies are cut into chunks, and pairs of chunks are dealt out anew.
     So the many pairs of a very active user are made by many tasks, and those of
-    popular movies are counted before the shuffle by pair.
+    popular movies are counted before the shuffle by pair.  Blocks of pairs are small
+    on disk, so if they need several ``parts``, these are named by number, and adaptive
+    execution does not merge them.
     """
+    width = int(liked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = liked.groupBy("userId").agg(F.sort_array(F.collect_list("movieId")).alias("movies")).where(F.size("movies") > 1)
     last = F.floor((F.size("movies") - 1) / chunk).cast("int")
     firsts = lists.select("userId", "movies", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("i"))
     blocks = firsts.select("userId", "i", F.explode(F.sequence("i", "last")).alias("j"),
                            F.slice("movies", F.col("i") * chunk + 1, chunk).alias("left"), "movies")
     blocks = (blocks.select("userId", "i", "j", "left", F.slice("movies", F.col("j") * chunk + 1, chunk).alias("right"))
-              .repartition("userId", "i", "j"))
+              .repartition(*([max(parts, width)] if parts > 1 else []), "userId", "i", "j"))
     return (blocks.select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b")).where("a < b")
             .groupBy("a", "b").agg(F.count("*").alias("n_common")))
 
 
-def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
+def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5, parts: int = 1) -> DataFrame:
     """The ``k`` movies most similar to each one by the users who like both, as a
     share of those who like at least one; exact for every pair with at least
-    ``min_common`` common users."""
+    ``min_common`` common users.  Pairs are made in ``parts`` parts at least."""
     liked = latest_ratings(ratings).where(F.col("rating") > LIKED_ABOVE).select("userId", "movieId")
     n = liked.groupBy("movieId").agg(F.count("*").alias("n"))
     often = liked.join(n.where(F.col("n") >= min_common).select("movieId"), "movieId", "left_semi")
-    pairs = (common_users(often).where(F.col("n_common") >= min_common)
+    pairs = (common_users(often, parts=parts).where(F.col("n_common") >= min_common)
              .join(n.select(F.col("movieId").alias("a"), F.col("n").alias("n_a")), "a")
              .join(n.select(F.col("movieId").alias("b"), F.col("n").alias("n_b")), "b")
              .select("a", "b", "n_common", (F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common"))).alias("similarity")))
@@ -69,5 +81,9 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5) -> Data
 
 def similar_movies_table(spark: SparkSession, base: str, k: int = 10, min_common: int = 5) -> DataFrame:
     """Lists for 'others also liked', written as the next version of their table."""
-    lists = similar_movies(read_valid_ratings(spark, base), k, min_common)
-    return spark.read.parquet(write_version(lists, table_location(spark, "similar_movies", base)))
+    ratings = read_valid_ratings(spark, base)
+    parts = pair_parts(ratings)
+    lists = similar_movies(ratings, k, min_common, parts)
+    with shuffle_parts(spark, parts):
+        path = write_version(lists, table_location(spark, "similar_movies", base))
+    return spark.read.parquet(path)

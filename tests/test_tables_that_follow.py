@@ -12,12 +12,14 @@ from tableml.models.anomalies import connection_anomalies
 from tableml.models.backtest import LATER_LIKES_SQL, recommendation_backtest
 from tableml.models.recommend import own_length_lists, tuned_model
 from tableml.models.store import table_location
+from tableml.operators.partitioning import shuffle_parts
+from tableml.plans import similar
 from tableml.plans.config import CONFIG_HISTORY_SQL, append_to_config, config_history, config_latest_by_id, config_upsert, upsert
 from tableml.plans.ingest import SOURCES, ingested, training_sources_ingest
 from tableml.plans.ratings import rating_sample
 from tableml.plans.similar import SIMILAR_MOVIES_SQL, common_users, similar_movies_table
 from tableml.sources.folders import list_children
-from tableml.sources.tables import load, read_config
+from tableml.sources.tables import load, read_config, read_valid_ratings
 
 
 def test_sample_does_not_depend_on_splits_or_values(spark, sf001):
@@ -76,6 +78,19 @@ def test_pairs_of_chunks_are_all_pairs(spark):
         assert {(r.a, r.b): r.n_common for r in common_users(liked, chunk).collect()} == want
 
 
+def test_many_pairs_of_movies_are_made_in_more_parts(spark, sf0001, monkeypatch):
+    whole, width = rows_of_spark(similar_movies_table(spark, sf0001)), spark.conf.get("spark.sql.shuffle.partitions")
+    ratings = read_valid_ratings(spark, sf0001)
+    n = Counter(r.userId for r in ratings.where("rating > 2.5").collect())
+    monkeypatch.setattr(similar, "PAIRS_PER_PART", 500)
+    parts = similar.pair_parts(ratings)
+    assert parts == sum(x * (x - 1) // 2 for x in n.values()) // 500 + 1 > int(width)
+    with shuffle_parts(spark, parts):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(parts)
+    assert rows_of_spark(similar_movies_table(spark, sf0001)) == whole
+    assert spark.conf.get("spark.sql.shuffle.partitions") == width
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sources_are_stored_once(spark, data_root, folder):
     base = f"{data_root}/{folder}"
