@@ -25,6 +25,7 @@ from tableml.operators.metrics import (
     guess_accuracy,
     squared_error_table,
 )
+from tableml.operators.partitioning import spread
 from tableml.operators.sampling import bernoulli_sample, hash_split, split_column
 from tableml.operators.top_products import Boxes, best_of, top_products
 from tableml.plans import approx, ratings
@@ -171,6 +172,13 @@ def test_spread_follows_its_parameter(spark):
     assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_spread_cuts_large_parts(spark, monkeypatch):
+    monkeypatch.setattr("tableml.operators.partitioning.ROWS_PER_PART", 1000)
+    rows = spark.range(0, 40_000, 1, 10)
+    assert spread(rows).rdd.getNumPartitions() == 40
+    assert spread(rows.repartition(50)).rdd.getNumPartitions() == 50
+
+
 def test_more_than_4096_centres(spark):
     from tableml.operators.centers import assign_to_centers
 
