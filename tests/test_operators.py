@@ -232,7 +232,8 @@ def test_large_rating_tables_are_cut_into_more_parts(spark, monkeypatch):
     assert current.count() == 90
 
 
-@pytest.mark.parametrize("query", [ratings.genre_rating_stats, ratings.movie_year_rating_stats, ratings.top_rated_movies])
+@pytest.mark.parametrize("query", [ratings.genre_rating_stats, ratings.movie_year_rating_stats, ratings.top_rated_movies,
+                                   approx.approx_rating_median_per_genre])
 def test_parts_of_current_ratings_are_not_merged(spark, sf0001, monkeypatch, query):
     monkeypatch.setattr(latest, "ROWS_PER_PART", 2000)
     result = query(spark, sf0001)
