@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tableml.functions.columns import clamp, normalize_ip, utc_day
 from tableml.functions.text import tag_label, tokenize
+from tableml.models import anomalies
 from tableml.models.recommend import dense_index, encode_ids
 from tableml.operators import latest
 from tableml.operators.latest import latest_config, latest_ratings
@@ -179,6 +180,15 @@ def test_spread_cuts_large_parts(spark, monkeypatch):
     assert spread(rows.repartition(50)).rdd.getNumPartitions() == 50
 
 
+def test_anomalies_are_measured_in_small_parts(spark, sf0001, monkeypatch):
+    measure, parts = anomalies.assign_to_centers, []
+    monkeypatch.setattr("tableml.operators.partitioning.ROWS_PER_PART", 20)
+    monkeypatch.setattr(anomalies, "assign_to_centers", lambda points, centers: (
+        parts.append(points.rdd.getNumPartitions()) or measure(points, centers)))
+    report = anomalies.connection_anomalies(spark, sf0001, k=2, iterations=1).report
+    assert parts == [-(-sum(r.n for r in report.collect()) // 20)]
+
+
 def test_more_than_4096_centres(spark):
     from tableml.operators.centers import assign_to_centers
 
