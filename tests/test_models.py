@@ -3,7 +3,9 @@ quality floors the planted labels make reachable."""
 
 from __future__ import annotations
 
+import gc
 import math
+import weakref
 
 import numpy as np
 import pytest
@@ -266,3 +268,22 @@ def test_factorisations_drop_shuffle_files_in_every_iteration(spark):
     # Spark removes those of earlier iterations when it checkpoints factors.
     assert recommend._als(2, 3, 0.1).getCheckpointInterval() == 1
     assert spark.sparkContext.getCheckpointDir()
+
+
+def test_finished_fits_let_go_of_their_tables(spark, sf0001, monkeypatch):
+    # Spark removes the shuffle files of a fit once nothing refers to its tables.
+    score, tables, left = recommend.score_seen, [], []
+
+    def watched(*args):
+        left.append(sum(table() is not None for table in tables))
+        scored = score(*args)
+        tables.append(weakref.ref(scored._jdf))
+        return scored
+
+    monkeypatch.setattr(recommend, "score_seen", watched)
+    gc.disable()
+    try:
+        recommend.als_tuning(spark, sf0001, [(2, 1.0, 1)] * 3, save=False, parallelism=1)
+    finally:
+        gc.enable()
+    assert left == [0, 0, 0, 0]
