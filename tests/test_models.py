@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableml.models import classify, cluster, recommend
+from tableml.sources.folders import list_children
 from tableml.sources.tables import (
     read_labeled_vectors,
     read_measurements,
@@ -287,3 +288,15 @@ def test_finished_fits_let_go_of_their_tables(spark, sf0001, monkeypatch):
     finally:
         gc.enable()
     assert left == [0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("save", [False, True])
+def test_tuned_model_holds_no_tables_of_its_fit(spark, sf0001, save, monkeypatch, tmp_path):
+    folder = str(tmp_path / "run")
+    monkeypatch.setattr(recommend, "work_dir", lambda *_: folder)
+    run = recommend.als_tuning(spark, sf0001, [(2, 1.0, 1), (2, 0.1, 3), (2, 0.1, 2)], save=save, parallelism=1)
+    factors = [run.best_model.userFactors, run.best_model.itemFactors]
+    assert all(table.inputFiles() for table in factors)
+    best = [str(at) for at, row in enumerate(run.grid.collect()) if row["best"]]
+    assert list_children(spark, folder) == ([] if save else best)  # beaten models are gone
+    assert run.test_rmse.first()["test_rmse"] > 0
